@@ -63,3 +63,35 @@ def money(x: str) -> str:
 
 # Orders with exact repeats counted once; the CTE name avoids clashing with other views.
 ORDERS_ONCE = "so AS (SELECT DISTINCT * FROM shop_orders)"
+
+
+# Every white-space character, as in the Spark rules (RE2 and Java agree on this class).
+WS = r"[\s\p{Z}]"
+
+
+def trim_space(x: str) -> str:
+    return f"regexp_replace({x}, '^{WS}+|{WS}+$', '', 'g')"
+
+
+def name_key(x: str) -> str:
+    return f"lower(trim(regexp_replace({x}, '{WS}+', ' ', 'g')))"
+
+
+def code_key(x: str) -> str:
+    return f"upper({trim_space(x)})"
+
+
+def parse_date(x: str, max_year: int = 2030) -> str:
+    """The four feed layouts; ``M/d/yy`` is 20yy, moved back a century past ``max_year``."""
+    t = trim_space(x)
+    short = (f"try_strptime(regexp_replace({t}, '^(\\d{{1,2}})/(\\d{{1,2}})/(\\d{{2}})$', "
+             f"'\\1/\\2/20\\3'), '%m/%d/%Y')")
+    short = (f"CASE WHEN year({short}) > {max_year} THEN {short} - INTERVAL 100 YEAR "
+             f"ELSE {short} END")
+    return (f"CAST(CASE WHEN regexp_full_match({t}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{2}}') THEN {short} "
+            f"WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') "
+            f"THEN try_strptime({t}, '%Y-%m-%d') "
+            f"WHEN regexp_full_match({t}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}') "
+            f"THEN try_strptime({t}, '%m/%d/%Y') "
+            f"WHEN regexp_full_match({t}, '\\d{{2}}-[A-Za-z]{{3}}-\\d{{4}}') "
+            f"THEN try_strptime({t}, '%d-%b-%Y') END AS DATE)")

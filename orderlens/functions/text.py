@@ -28,9 +28,14 @@ def name_key(name: Column) -> Column:
     return F.lower(F.trim(collapsed))
 
 
+def trim_space(text: Column) -> Column:
+    """Text without leading or trailing white space of any kind (tabs, no-break spaces...)."""
+    return F.regexp_replace(text, f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+
+
 def code_key(code: Column) -> Column:
-    """Country code trimmed of any white space and upper-cased."""
-    return F.upper(F.regexp_replace(code, WHITE_SPACE, ""))
+    """Country code trimmed of surrounding white space and upper-cased."""
+    return F.upper(trim_space(code))
 
 
 def parse_date(text: Column, max_year: int = 2030) -> Column:
@@ -40,7 +45,7 @@ def parse_date(text: Column, max_year: int = 2030) -> Column:
     ``M/d/yy`` means 20yy; a two-digit year that lands after ``max_year`` moves back a
     century.
     """
-    trimmed = F.trim(text)
+    trimmed = trim_space(text)
     parsed = [F.try_to_timestamp(trimmed, F.lit(fmt)).cast("date") for fmt in DATE_FORMATS]
     short_year = parsed[0]
     short_year = F.when(F.year(short_year) > max_year,
