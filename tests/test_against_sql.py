@@ -14,7 +14,7 @@ import pytest
 from conftest import assert_same_rows
 
 MODULES = ("orderlens.plans.sales", "orderlens.plans.products", "orderlens.plans.customers",
-           "orderlens.plans.regions", "orderlens.plans.quality")
+           "orderlens.plans.regions", "orderlens.plans.quality", "orderlens.plans.feeds")
 
 
 def _pairs():
