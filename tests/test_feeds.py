@@ -87,3 +87,11 @@ def test_repeated_lookup_rows_count_once(spark):
     got = dict(C.standardize_country(feed, "country_code", C.country_codes(lookup))
                .select("user_id", "country_code").collect())
     assert got == {"cus_1": "US", "cus_2": "FR", "cus_3": None}
+
+
+def test_tables_with_conflicting_lookups_fail_the_cleaning_jobs(spark, data_root):
+    odd = str(data_root / "odd")
+    with pytest.raises(PySparkException, match="conflicting product"):
+        feeds.ingest_landing_orders(spark, odd).collect()
+    with pytest.raises(PySparkException, match="conflicting country lookup key"):
+        feeds.ingest_landing_customers(spark, odd).collect()
