@@ -5,9 +5,9 @@ Each feed goes through three steps:
 1. *check*: parse and clean every row with column expressions and broadcast lookups, and
    give every invalid row a ``reason`` (rows are quarantined, never dropped silently);
 2. *latest*: keep one row per key, the latest valid version.  This is a ``max`` over a
-   struct whose leading fields are the ordering (arrival time, batch, ...), so Spark
-   combines versions map-side before the shuffle on the key and never sorts a whole key
-   group;
+   struct whose leading fields are the ordering (arrival time, batch, ...).  Spark combines
+   versions map-side, so each map task ships one row per key, and plans the struct ``max``
+   as a sort-based aggregate that spills to disk instead of holding a key's rows;
 3. *merge*: the stored rows whose key is absent from the feed, plus the feed's rows.  Both
    inputs are already hash-partitioned on the key by the steps before, so the anti-join and
    union add no further shuffle.

@@ -8,6 +8,7 @@ fails the read instead of being silently coerced.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,11 +77,26 @@ def check_schema(found: T.StructType, expected: T.StructType, name: str) -> None
                              f"wrong type {[(c, have[c].simpleString()) for c in wrong]}")
 
 
+# Tables whose stored schema has been checked, keyed by path and the file's modification
+# time; reading the footer costs a Spark job, so each version of a file is checked once.
+_CHECKED: set[tuple[str, float | None]] = set()
+
+
+def _version(path: str) -> float | None:
+    try:
+        return os.stat(path).st_mtime
+    except OSError:
+        return None
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its documented schema, failing on any mismatch."""
     path = table_path(root, name)
     expected = SCHEMAS[name]
-    check_schema(spark.read.parquet(path).schema, expected, name)
+    seen = (path, _version(path))
+    if seen not in _CHECKED or seen[1] is None:
+        check_schema(spark.read.parquet(path).schema, expected, name)
+        _CHECKED.add(seen)
     return spark.read.schema(expected).parquet(path)
 
 
@@ -90,9 +106,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> D
     The check reads at most ``max_rows + 1`` rows.  A larger side is returned unmarked, so
     Spark joins it by shuffle instead of shipping it to every executor.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def is_small(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def year_range(*years: int) -> Column:
@@ -127,15 +146,16 @@ class Model:
     def orders(self, *cols: str, where: Column | None = None) -> DataFrame:
         """Orders with exact repeats counted once, pruned to ``cols``.
 
-        The filter is applied before the repeats are removed (copies agree on every column),
-        so it reaches the scan; removing repeats is one shuffle on order_id, which later
-        joins on order_id reuse.
+        Rows with the same order_id are copies that agree on every column, so a distinct
+        over the pruned columns leaves one row per order.  The filter is applied first and
+        reaches the scan.  The rows are hash-partitioned on order_id before the distinct:
+        that one shuffle serves the (hash-based) distinct and every later join on order_id.
         """
         wanted = ["order_id"] + [c for c in cols if c != "order_id"]
         df = self.table("shop_orders")
         if where is not None:
             df = df.where(where)
-        return df.select(*wanted).dropDuplicates(["order_id"])
+        return df.select(*wanted).repartition("order_id").distinct()
 
     def dated(self, *cols: str, years: tuple[int, ...] = ()) -> DataFrame:
         """Orders with an order day (optionally only in ``years``) and their order_year."""
@@ -155,7 +175,9 @@ class Model:
         geo = self.table("geo_lookup").select(
             "country_code", *[c for c in cols if c != "region"],
             *([region_key(F.col("region")).alias("region")] if "region" in cols else []))
-        return bounded_broadcast(geo)
+        if "geo_small" not in self._cache:
+            self._cache["geo_small"] = is_small(self.table("geo_lookup"))
+        return F.broadcast(geo) if self._cache["geo_small"] else geo
 
     def with_status(self, orders: DataFrame, *cols: str) -> DataFrame:
         """Inner join of orders to their status row; orders without one drop out."""
