@@ -81,6 +81,9 @@ def check_schema(found: T.StructType, expected: T.StructType, name: str) -> None
 # time; reading the footer costs a Spark job, so each version of a file is checked once.
 _CHECKED: set[tuple[str, float | None]] = set()
 
+# The broadcast size check of the geography lookup, by path and modification time.
+_SMALL: dict[tuple[str, float | None], bool] = {}
+
 
 def _version(path: str) -> float | None:
     try:
@@ -175,9 +178,11 @@ class Model:
         geo = self.table("geo_lookup").select(
             "country_code", *[c for c in cols if c != "region"],
             *([region_key(F.col("region")).alias("region")] if "region" in cols else []))
-        if "geo_small" not in self._cache:
-            self._cache["geo_small"] = is_small(self.table("geo_lookup"))
-        return F.broadcast(geo) if self._cache["geo_small"] else geo
+        path = table_path(self.root, "geo_lookup")
+        version = (path, _version(path))
+        if version[1] is None or version not in _SMALL:
+            _SMALL[version] = is_small(self.table("geo_lookup"))
+        return F.broadcast(geo) if _SMALL[version] else geo
 
     def with_status(self, orders: DataFrame, *cols: str) -> DataFrame:
         """Inner join of orders to their status row; orders without one drop out."""
