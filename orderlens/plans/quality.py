@@ -287,7 +287,7 @@ NULL_PROFILE_SQL = "\nUNION ALL\n".join(
 
 # -- model_integrity_checks ----------------------------------------------------------------
 
-def _checks(df: DataFrame, checks: dict[str, tuple[Column, Column]]) -> DataFrame:
+def _check_rows(df: DataFrame, checks: dict[str, tuple[Column, Column]]) -> DataFrame:
     """One row per named check from a single aggregation: (rows examined, violations)."""
     aggs = []
     for name, (rows, bad) in checks.items():
@@ -303,7 +303,7 @@ def model_integrity_checks(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
     stored = m.table("shop_orders")
     copies = stored.groupBy(*stored.columns).agg(F.count(F.lit(1)).alias("n"))
-    repeated = _checks(copies, {
+    repeated = _check_rows(copies, {
         "repeated_order_rows": (F.sum("n"), F.sum("n") - F.count(F.lit(1)))})
 
     orders = m.orders("customer_id", "order_ts", "product_id", "product_name", "usd_price")
@@ -325,7 +325,7 @@ def model_integrity_checks(spark: SparkSession, root: str) -> DataFrame:
             has_order & F.col("_known") & C.differs(F.col("product_id"), F.col("canonical_id")))),
         "unknown_product": (order_rows, F.count_if(has_order & ~F.col("_known"))),
     }
-    order_checks = _checks(both, in_orders)
+    order_checks = _check_rows(both, in_orders)
 
     # Orders are reduced to one row per customer before meeting the customer table, so the
     # shared guest account is one row in this join.
@@ -333,7 +333,7 @@ def model_integrity_checks(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
     users = m.customers().select("user_id").distinct()
     linked = per_customer.join(users, per_customer["customer_id"] == users["user_id"], "left")
-    customer_check = _checks(linked, {
+    customer_check = _check_rows(linked, {
         "orders_without_customer": (F.sum("n"), F.coalesce(
             F.sum(F.when(F.col("user_id").isNull(), F.col("n"))), F.lit(0)))})
 
@@ -341,7 +341,7 @@ def model_integrity_checks(spark: SparkSession, root: str) -> DataFrame:
         F.col("country_code").alias("geo_code")).distinct())
     cust = m.customers("country_code")
     located = cust.join(geo, cust["country_code"] == geo["geo_code"], "left")
-    geo_check = _checks(located, {
+    geo_check = _check_rows(located, {
         "customers_without_geography": (F.count(F.lit(1)),
                                         F.count_if(F.col("geo_code").isNull()))})
     return (repeated.unionByName(customer_check).unionByName(order_checks)

@@ -126,7 +126,8 @@ def start_order_stream(spark: SparkSession, source: str, product_lookup: DataFra
     reader = spark.readStream.schema(SCHEMAS["landing_orders"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = (reader.parquet(source).writeStream.foreachBatch(_orders_sink(out, product_lookup, daily))
+    sink = _orders_sink(out, product_lookup, daily)
+    writer = (reader.parquet(source).writeStream.foreachBatch(sink)
               .option("checkpointLocation", os.path.join(out, "_checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -150,9 +151,11 @@ def daily_sales(spark: SparkSession, out: str) -> DataFrame:
 
 
 def catch_up_orders(spark: SparkSession, source: str, product_lookup: DataFrame,
-                    out: str, daily: bool = True) -> None:
+                    out: str, daily: bool = True,
+                    max_files_per_trigger: int | None = None) -> None:
     """Process every order file that has arrived under ``source`` since the last run."""
-    start_order_stream(spark, source, product_lookup, out, daily=daily).awaitTermination()
+    start_order_stream(spark, source, product_lookup, out, daily=daily,
+                       max_files_per_trigger=max_files_per_trigger).awaitTermination()
 
 
 def quarantine(spark: SparkSession, out: str) -> DataFrame:
@@ -196,6 +199,8 @@ def current_status(spark: SparkSession, out: str) -> DataFrame:
                         feeds.INGESTED_STATUS_COLS).select(*feeds.INGESTED_STATUS_COLS)
 
 
-def catch_up_status(spark: SparkSession, source: str, out: str) -> None:
+def catch_up_status(spark: SparkSession, source: str, out: str,
+                    max_files_per_trigger: int | None = None) -> None:
     """Process every status file that has arrived under ``source`` since the last run."""
-    start_status_stream(spark, source, out).awaitTermination()
+    start_status_stream(spark, source, out,
+                        max_files_per_trigger=max_files_per_trigger).awaitTermination()
