@@ -435,14 +435,38 @@ def _rank(col: str, ascending: bool) -> Column:
 
 
 def recovery_drivers(spark: SparkSession, root: str, base: int = 2024, year: int = 2025) -> DataFrame:
-    """Regional recovery beside loyalty adoption and delivery time, each ranked; directional only."""
+    """Regional recovery beside loyalty adoption and delivery time, each ranked; directional only.
+
+    One pass over the orders: each order meets its status totals (days and delivered count,
+    summed per order_id first), the orders are reduced to one row per customer with the
+    base-year and later-year revenue, whether the customer bought in the later year, and the
+    delivery sums, and only then meet customers and geography.
+    """
     m = Model(spark, root)
-    rec = _recovery(m, base, year).select("region", F.col("recovery").cast("double").alias("recovery_rate"))
-    adopt = (_adoption(m).where(F.col("order_year") == year)
-             .select("region", F.col("rate").cast("double").alias("adoption_rate")))
-    deliv = _delivery(m).select("region", F.col("avg_days").cast("double").alias("avg_delivery_days"))
-    joined = (rec.join(adopt, rec["region"].eqNullSafe(adopt["region"]), "left").drop(adopt["region"])
-              .join(deliv, rec["region"].eqNullSafe(deliv["region"]), "left").drop(deliv["region"]))
+    orders = m.orders("customer_id", "order_ts", "usd_price")
+    status = m.status("days_till_delivery").groupBy("order_id").agg(
+        F.sum("days_till_delivery").alias("days"),
+        F.count("days_till_delivery").alias("delivered"))
+    order_year = F.year("order_ts")
+    per = orders.join(status, "order_id", "left").groupBy("customer_id").agg(
+        F.sum(F.when(order_year == year, F.col("usd_price"))).alias("revenue"),
+        F.sum(F.when(order_year == base, F.col("usd_price"))).alias("base_revenue"),
+        F.max((order_year == year).cast("int")).alias("bought"),
+        F.sum("days").alias("days"), F.sum("delivered").alias("delivered"))
+    geo = m.by_customer_geo(per, "region", customer_cols=("is_loyalty_member",))
+    bought = F.col("bought") == 1
+    regions = geo.groupBy("region").agg(
+        F.sum("revenue").alias("revenue"), F.sum("base_revenue").alias("base_revenue"),
+        F.count_if(bought).alias("customers"),
+        F.sum(F.when(bought, F.col("is_loyalty_member"))).cast("bigint").alias("members"),
+        F.sum("days").alias("days"), F.coalesce(F.sum("delivered"), F.lit(0)).alias("delivered"))
+    joined = regions.where(F.col("revenue").isNotNull()).select(
+        "region",
+        M.growth_dec(F.col("revenue"), F.col("base_revenue")).cast("double").alias("recovery_rate"),
+        F.when(F.col("customers") > 0, M.pct_dec(F.col("members"), F.col("customers")))
+        .cast("double").alias("adoption_rate"),
+        F.when(F.col("delivered") > 0, M.ratio_dec(F.col("days"), F.col("delivered")))
+        .cast("double").alias("avg_delivery_days"))
     return (joined.select(
         "region", "recovery_rate", "adoption_rate", "avg_delivery_days",
         _rank("recovery_rate", False).alias("recovery_rank"),
