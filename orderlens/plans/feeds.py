@@ -462,3 +462,37 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     for part in parts[1:]:
         summary = summary.unionByName(part)
     return summary
+
+
+# -- quarantine_summary --------------------------------------------------------------------
+
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected feed rows per feed, load batch and reason, to spot a bad batch at a glance."""
+    orders = quarantined_orders(spark, root).select(
+        F.lit("landing_orders").alias("feed"), "batch_id", "reason")
+    status = quarantined_status(spark, root).select(
+        F.lit("landing_status").alias("feed"), "batch_id", "reason")
+    return (orders.unionByName(status).groupBy("feed", "batch_id", "reason")
+            .agg(F.count(F.lit(1)).alias("rows")).orderBy("feed", "batch_id", "reason"))
+
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH p AS (SELECT *, CASE WHEN regexp_full_match({_PRICE_TEXT}, '[0-9]+([.][0-9]+)?')
+                          THEN TRY_CAST({_PRICE_TEXT} AS DECIMAL(38,10)) END AS num
+           FROM landing_orders),
+r AS (SELECT 'landing_orders' AS feed, batch_id,
+             CASE WHEN order_id IS NULL THEN 'missing order_id'
+                  WHEN customer_id IS NULL OR {Q.trim_space('customer_id')} = ''
+                    THEN 'missing customer_id'
+                  WHEN num IS NULL OR num < 0 OR num <> round(num, 2)
+                       OR TRY_CAST(num AS DECIMAL(12,2)) IS NULL THEN 'invalid usd_price' END
+               AS reason
+      FROM p
+      UNION ALL
+      SELECT 'landing_status', batch_id,
+             CASE WHEN order_id IS NULL THEN 'missing order_id'
+                  WHEN is_refunded IS NULL THEN 'missing is_refunded' END
+      FROM landing_status)
+SELECT feed, batch_id, reason, CAST(count(*) AS BIGINT) AS rows
+FROM r WHERE reason IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -421,3 +421,35 @@ y AS (SELECT order_year, CAST(count(*) FILTER (WHERE orders > 0) AS BIGINT) AS p
       FROM c GROUP BY 1)
 SELECT *, breaching >= 2 AS several, breaching = products AS all_breach FROM y
 """
+
+
+# -- refund_spike_months ------------------------------------------------------------------
+
+def refund_spike_months(spark: SparkSession, root: str, threshold: float = 0.15,
+                        min_orders: int = 20) -> DataFrame:
+    """Product months whose refund share reaches ``threshold`` (exact) on enough orders.
+
+    An early warning between the yearly reviews: one row per (month, product) with at least
+    ``min_orders`` orders that have a status, where refunds ≥ threshold · orders.
+    """
+    m = Model(spark, root)
+    dated = m.dated("product_id", "product_name").withColumn(
+        "order_month_start", F.trunc("order_ts", "month"))
+    counts = _refund_counts(m.with_status(dated, "is_refunded"),
+                            "order_month_start", "product_id", "product_name")
+    limit = F.lit(Decimal(str(threshold)))
+    kept = counts.where((F.col("orders") >= min_orders) &
+                        (F.col("refunds") >= limit * F.col("orders")))
+    return _with_rate(kept).orderBy("order_month_start", "product_id")
+
+
+REFUND_SPIKE_MONTHS_SQL = f"""
+WITH {Q.ORDERS_ONCE},
+c AS (SELECT CAST(date_trunc('month', o.order_ts) AS DATE) AS order_month_start, o.product_id,
+             o.product_name, CAST(count(o.product_id) AS BIGINT) AS orders,
+             CAST(sum(s.is_refunded) AS BIGINT) AS refunds
+      FROM so o JOIN order_status s ON o.order_id = s.order_id
+      WHERE o.order_ts IS NOT NULL GROUP BY 1, 2, 3)
+SELECT *, {Q.pct('refunds', 'orders')} AS refund_rate FROM c
+WHERE orders >= 20 AND CAST(refunds AS HUGEINT) * 100 >= CAST(orders AS HUGEINT) * 15
+"""
