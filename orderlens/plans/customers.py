@@ -389,3 +389,46 @@ SELECT column_name, CAST(orders AS BIGINT) AS orders, CAST(unknown_orders AS BIG
        {Q.pct('unknown_orders', 'orders')} AS unknown_pct
 FROM t
 """
+
+
+# -- customer_value_by_region --------------------------------------------------------------
+
+def customer_value_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Value of a buying customer per region, members against non-members.
+
+    Per customer: revenue, orders and the active span (days from first to last dated
+    order).  Per (region, membership): buying customers, revenue, revenue and orders per
+    customer, and the mean active span over customers with a dated order.
+    """
+    m = Model(spark, root)
+    per = m.orders("customer_id", "order_ts", "usd_price").groupBy("customer_id").agg(
+        F.sum("usd_price").alias("revenue"), F.count("order_id").alias("orders"),
+        F.datediff(F.max("order_ts"), F.min("order_ts")).alias("active_days"))
+    joined = m.by_customer_geo(per, "region", customer_cols=("is_loyalty_member",))
+    agg = joined.groupBy("region", "is_loyalty_member").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("revenue").alias("revenue"),
+        F.sum("orders").alias("orders"), F.sum("active_days").alias("span"),
+        F.count("active_days").alias("spans"))
+    return agg.select(
+        "region", "is_loyalty_member", "customers", M.money(F.col("revenue")).alias("revenue"),
+        M.ratio(F.col("revenue"), F.col("customers")).alias("revenue_per_customer"),
+        M.ratio(F.col("orders"), F.col("customers")).alias("orders_per_customer"),
+        M.ratio(F.col("span"), F.col("spans")).alias("avg_active_days")
+    ).orderBy("region", "is_loyalty_member")
+
+
+CUSTOMER_VALUE_BY_REGION_SQL = f"""
+WITH {Q.ORDERS_ONCE},
+pc AS (SELECT customer_id, sum(usd_price) AS revenue, count(order_id) AS orders,
+              date_diff('day', min(order_ts), max(order_ts)) AS active_days
+       FROM so GROUP BY 1),
+j AS (SELECT {Q.region('g.region')} AS region, c.is_loyalty_member, pc.*
+      FROM pc JOIN shop_customers c ON pc.customer_id = c.user_id
+      JOIN geo_lookup g ON c.country_code = g.country_code)
+SELECT region, is_loyalty_member, CAST(count(*) AS BIGINT) AS customers,
+       {Q.money('sum(revenue)')} AS revenue,
+       {Q.ratio('sum(revenue)', 'count(*)')} AS revenue_per_customer,
+       {Q.ratio('sum(orders)', 'count(*)')} AS orders_per_customer,
+       {Q.ratio('sum(active_days)', 'count(active_days)')} AS avg_active_days
+FROM j GROUP BY 1, 2
+"""
