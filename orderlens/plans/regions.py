@@ -493,3 +493,42 @@ SELECT region, recovery_rate, adoption_rate, avg_delivery_days,
        CAST(CASE WHEN avg_delivery_days IS NOT NULL THEN rank() OVER (PARTITION BY avg_delivery_days IS NULL ORDER BY avg_delivery_days) END AS INTEGER) AS delivery_rank
 FROM x
 """
+
+
+# -- delivery_sla_breaches -----------------------------------------------------------------
+
+def delivery_sla_breaches(spark: SparkSession, root: str, default_target: int = 7,
+                          targets: dict[str, int] | None = None) -> DataFrame:
+    """Delivered orders and those later than the region's target, per month and region.
+
+    ``targets`` maps a region (canonical spelling) to its target in days; other regions use
+    ``default_target``.  Orders are counted per (customer, month, delivery days) before the
+    geography is known, which keeps the guest account to a few rows per month; the targets
+    are a caller-sized list joined by broadcast.
+    """
+    m = Model(spark, root)
+    dated = m.dated("customer_id").withColumn("order_month_start", F.trunc("order_ts", "month"))
+    delivered = m.with_status(dated, "days_till_delivery").where(
+        F.col("days_till_delivery").isNotNull())
+    per = delivered.groupBy("customer_id", "order_month_start", "days_till_delivery").agg(
+        F.count(F.lit(1)).alias("n"))
+    geo = m.by_customer_geo(per, "region")
+    goal = spark.createDataFrame(sorted((targets or {}).items()), "goal_region string, target int")
+    joined = geo.join(F.broadcast(goal), geo["region"].eqNullSafe(goal["goal_region"]), "left")
+    late = F.col("days_till_delivery") > F.coalesce(F.col("target"), F.lit(default_target))
+    agg = joined.groupBy("order_month_start", "region").agg(
+        F.sum("n").alias("delivered"),
+        F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).alias("late"))
+    return agg.select("order_month_start", "region", "delivered", "late",
+                      M.pct(F.col("late"), F.col("delivered")).alias("late_pct")
+                      ).orderBy("order_month_start", "region")
+
+
+DELIVERY_SLA_BREACHES_SQL = f"""
+WITH {JOINED_STATUS_SQL}
+SELECT CAST(date_trunc('month', order_ts) AS DATE) AS order_month_start, region,
+       CAST(count(*) AS BIGINT) AS delivered,
+       CAST(count(*) FILTER (WHERE days_till_delivery > 7) AS BIGINT) AS late,
+       {Q.pct('count(*) FILTER (WHERE days_till_delivery > 7)', 'count(*)')} AS late_pct
+FROM js WHERE order_ts IS NOT NULL AND days_till_delivery IS NOT NULL GROUP BY 1, 2
+"""
