@@ -1,6 +1,6 @@
 """Fragments of DuckDB SQL used to state, independently of Spark, what an analysis returns.
 
-Each analysis module keeps a reference query (a ``*_SQL`` constant) beside its Spark code, and
+Each analysis module keeps a cross-check query (a ``*_SQL`` constant) beside its Spark code, and
 the tests compare the two over the same Parquet tables.  DuckDB divides decimals in floating
 point, so these fragments round on ``HUGEINT`` values instead, exactly as the Spark side does:
 ``sign(n)·((2|n| + |d|) // 2|d|)`` is n/d rounded half away from zero.

@@ -1,4 +1,4 @@
-"""Small reference tables joined onto large ones.
+"""Small lookup tables joined onto large ones.
 
 A lookup with a repeated key would multiply the rows it is joined to, so every lookup is
 reduced to one row per key before use.  Rows repeated exactly count once; a key leading to

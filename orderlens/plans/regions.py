@@ -45,7 +45,7 @@ def geo_facts(m: Model, *keys: str, by: tuple[str, ...] = ("region",), dated: bo
     return joined.groupBy(*by, *keys).agg(*[F.sum(a).alias(a) for a in names])
 
 
-# The joined orders of the reference SQL: repeats counted once, customer and country known.
+# The joined orders of the cross-check SQL: repeats counted once, customer and country known.
 JOINED_SQL = f"""{Q.ORDERS_ONCE},
 j AS (SELECT o.*, c.is_loyalty_member, g.country_name, {Q.region('g.region')} AS region
       FROM so o JOIN shop_customers c ON o.customer_id = c.user_id

@@ -1,4 +1,4 @@
-"""Every analysis that has a reference SQL statement returns the same rows as that SQL.
+"""Every analysis that has a cross-check SQL statement returns the same rows as that SQL.
 
 An analysis ``name`` in a plans module may carry ``NAME_SQL``, a DuckDB statement over the
 stored tables that states what it returns.  The test runs both on the same tables.
