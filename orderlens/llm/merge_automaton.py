@@ -21,10 +21,11 @@ import re
 from array import array
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 
 from orderlens.llm.columns import table, text_or_empty
@@ -179,17 +180,18 @@ def encode_texts(
     definition = read_tokenizer("word_bpe_49k.json", tokenizer_file)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
         for batch in batches:
-            for start in range(0, len(batch), ROWS_OUT):
-                part = batch.iloc[start : start + ROWS_OUT]
-                ids = [codec.encode(t) for t in part["text"]]
-                yield pd.DataFrame(
-                    {id_col: part[id_col], "token_ids": ids, "decoded": [codec.decode(x) for x in ids]}
+            for start in range(0, batch.num_rows, ROWS_OUT):
+                part = batch.slice(start, ROWS_OUT)
+                ids = [codec.encode(t.as_py()) for t in part["text_to_encode"]]
+                decoded = [codec.decode(x) for x in ids]
+                yield pa.RecordBatch.from_arrays(
+                    [part[id_col], pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], schema=out
                 )
 
-    chosen = docs.select(F.col(id_col), text_or_empty(text_col).alias("text"))
+    chosen = docs.select(F.col(id_col), text_or_empty(text_col).alias("text_to_encode"))
     schema = T.StructType(
         [
             chosen.schema[id_col],
@@ -197,7 +199,8 @@ def encode_texts(
             T.StructField("decoded", T.StringType()),
         ]
     )
-    return chosen.mapInPandas(run, schema)
+    out = to_arrow_schema(schema)
+    return chosen.mapInArrow(run, schema)
 
 
 def document_token_digests(spark: SparkSession, root: str) -> DataFrame:
