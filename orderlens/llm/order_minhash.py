@@ -6,9 +6,10 @@ order, so two texts share it only if they agree on these shingles and on their o
 share one of several sketches are candidates. They are verified by aligning their shingles in
 order, within the band of shifts that the required similarity leaves room for.
 
-Equal texts are grouped first and sketched once. Within a sketch's bucket, texts are compared
-with two pivots, so a bucket of n texts costs 2n comparisons. What the pivots leave unconnected is
-then compared pair by pair, which keeps every link. A group is a connected component of links.
+Equal texts are grouped first and sketched once. Within a sketch's bucket, texts are compared with
+two pivots, so a bucket of n texts costs 2n comparisons. What they leave unconnected is compared
+with new pivots, and pair by pair in small buckets, until a turn finds no further link. A group is
+a connected component of links.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ SIMILARITY = 0.8
 #: sketches with a probability of about (1 - 0.8^3)^16, or one in 100,000.
 SKETCHES = 16
 KEPT = 3
+#: Texts up to which all pairs of a bucket are compared.
+SMALL_BUCKET = 16
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -117,6 +120,33 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return sides.select("a", "b", "left", "right").mapInArrow(run, f"a {kind}, b {kind}")
 
 
+def _candidates(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) to compare, of texts that share a sketch and are not yet in the same part.
+
+    Every text of a bucket is compared with two pivots, which differ from turn to turn. After
+    the first turn, a small bucket is compared pair by pair.
+    """
+    by_chance = F.struct(F.xxhash64("key", "id", F.lit(turn)).alias("h"), "id", "size", "part")
+    buckets = members.groupBy("key").agg(
+        F.min(by_chance).alias("low"),
+        F.max(by_chance).alias("high"),
+        F.min("part").alias("x"),
+        F.max("part").alias("y"),
+        F.count("*").alias("n"),
+    )
+    buckets = buckets.where("x != y").select("key", "n", F.array("low", "high").alias("pivots"))
+    met = members.join(buckets, "key")
+    partner = F.explode(F.transform("pivots", lambda p: F.struct(p["id"], p["size"], p["part"]))).alias("p")
+    pairs = met.select("id", "size", "part", partner)
+    if turn:
+        small = met.where(F.col("n") <= SMALL_BUCKET)
+        all_of = small.groupBy("key").agg(F.collect_list(F.struct("id", "size", "part")).alias("all"))
+        pairs = pairs.unionAll(small.join(all_of, "key").select("id", "size", "part", F.explode("all")))
+    alike = F.least("size", "p.size") >= SIMILARITY * F.greatest("size", "p.size")
+    pairs = pairs.where(alike & (F.col("part") != F.col("p.part")))
+    return pairs.select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The group of each document: `id_col` and group_id, the smallest id in the group.
 
@@ -128,30 +158,20 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     rows, first, texts = distinct_texts(docs, id_col, text_col)
     sketched = cut_lineage(_sketch(texts))
-    by_chance = F.struct(F.xxhash64("key", "id").alias("h"), F.col("id"), F.col("size"))
-    buckets = sketched.groupBy("key").agg(F.min(by_chance).alias("low"), F.max(by_chance).alias("high"))
-    shared = cut_lineage(sketched.join(buckets.where("low.id != high.id"), "key"))
-    alike = F.least("size", "p.size") >= SIMILARITY * F.greatest("size", "p.size")
-    pivoted = shared.select("id", "size", F.explode(F.array("low", "high")).alias("p")).where(alike)
-    pivoted = pivoted.where("id != p.id").select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b"))
-    links = cut_lineage(_verified(cut_lineage(pivoted.distinct()), texts))
-    components = cut_lineage(connected_components(links))
-
-    # What no pivot has connected within a bucket is compared pair by pair.
-    rest = shared.where("id != low.id and id != high.id").join(
-        components.withColumnRenamed("node", "id"), "id", "left"
-    )
-    rest = rest.select("key", "id", "size", F.coalesce("component", "id").alias("part"))
-    mixed = rest.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x != y").select("key")
-    rest = rest.join(mixed, "key")
-    other = rest.select("key", *(F.col(c).alias(f"other_{c}") for c in ("id", "size", "part")))
-    pairs = rest.join(other, "key").where(
-        "id < other_id and part != other_part"
-        f" and least(size, other_size) >= {SIMILARITY} * greatest(size, other_size)"
-    )
-    late = cut_lineage(_verified(cut_lineage(pairs.selectExpr("id as a", "other_id as b").distinct()), texts))
-    if not late.isEmpty():
-        components = connected_components(links.unionAll(late))
+    several = sketched.groupBy("key").agg(F.min("id").alias("x"), F.max("id").alias("y")).where("x != y").select("key")
+    shared = cut_lineage(sketched.join(several, "key"))
+    links, components, turn = None, None, 0
+    while True:
+        parts = shared.withColumn("part", F.col("id"))
+        if components is not None:
+            named = components.withColumnRenamed("node", "id")
+            parts = shared.join(named, "id", "left").withColumn("part", F.coalesce("component", "id"))
+        found = cut_lineage(_verified(cut_lineage(_candidates(parts, turn)), texts))
+        if turn and found.isEmpty():
+            break
+        links = found if links is None else links.unionAll(found)
+        components = connected_components(links)
+        turn += 1
 
     groups = first.join(components.withColumnRenamed("node", "first"), "first", "left")
     groups = groups.select("digest", F.coalesce("component", "first").alias("group_id"))
