@@ -64,20 +64,8 @@ def growth_dec(new: Column, old: Column) -> Column:
     return pct_dec(new - old, old)
 
 
-def to_double(value: Column) -> Column:
-    return value.cast("double")
-
-
 # -- the three KPIs of an order set ------------------------------------------------------
 
-def revenue(col: str = "usd_price") -> Column:
-    return F.sum(col)
-
-
-def order_count(col: str = "order_id") -> Column:
-    return F.count(col)
-
-
 def aov(price: str = "usd_price") -> Column:
     """Average order value: the sum of prices over the number of priced orders."""
     return ratio(F.sum(price), F.count(price))

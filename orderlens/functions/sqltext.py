@@ -81,7 +81,7 @@ def code_key(x: str) -> str:
     return f"upper({trim_space(x)})"
 
 
-def parse_date(x: str, max_year: int = 2030) -> str:
+def parse_date(x: str, max_year: int = 2099) -> str:
     """The four feed layouts; ``M/d/yy`` is 20yy, moved back a century past ``max_year``."""
     t = trim_space(x)
     short = (f"try_strptime(regexp_replace({t}, '^(\\d{{1,2}})/(\\d{{1,2}})/(\\d{{2}})$', "

@@ -38,16 +38,17 @@ def code_key(code: Column) -> Column:
     return F.upper(trim_space(code))
 
 
-def parse_date(text: Column, max_year: int = 2030) -> Column:
+def parse_date(text: Column, max_year: int | None = None) -> Column:
     """Read text in any of the four feed layouts as a date.
 
     NULL, blank, impossible (``2/30/25``) and unreadable values give NULL, never a guess.
-    ``M/d/yy`` means 20yy; a two-digit year that lands after ``max_year`` moves back a
-    century.
+    ``M/d/yy`` means 20yy; with ``max_year``, a two-digit year that lands after it moves back
+    a century.
     """
     trimmed = trim_space(text)
     parsed = [F.try_to_timestamp(trimmed, F.lit(fmt)).cast("date") for fmt in DATE_FORMATS]
     short_year = parsed[0]
-    short_year = F.when(F.year(short_year) > max_year,
-                        F.add_months(short_year, -1200)).otherwise(short_year)
+    if max_year is not None:
+        short_year = F.when(F.year(short_year) > max_year,
+                            F.add_months(short_year, -1200)).otherwise(short_year)
     return F.coalesce(short_year, *parsed[1:])

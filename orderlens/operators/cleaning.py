@@ -17,6 +17,7 @@ from orderlens.operators.lookups import unique_lookup
 CHANNELS = ("mobile", "desktop")
 
 MONEY = "decimal(12,2)"
+PRICE_TEXT = "^([0-9]+([.][0-9]{1,2}0*)?|[.][0-9]{1,2}0*)$"
 
 
 def country_codes(country_lookup: DataFrame) -> DataFrame:
@@ -64,14 +65,12 @@ def price(raw: Column) -> tuple[Column, Column]:
     """(amount, valid) of a raw price text.
 
     ``$`` and ``,`` are dropped; the price is valid when the rest is a number of at least
-    zero with at most two decimals that fits the money type.
+    zero with at most two decimals (zeros after them aside) that fits the money type. The
+    decimals are checked on the text, before a cast could round them.
     """
     text = trim_space(F.regexp_replace(raw, r"[$,]", ""))
-    as_number = F.when(text.rlike(r"^[0-9]+([.][0-9]+)?$"), text.try_cast("decimal(38,10)"))
-    amount = as_number.try_cast(MONEY)
-    valid = (as_number.isNotNull() & (as_number >= 0) & (as_number == F.round(as_number, 2))
-             & amount.isNotNull())
-    return amount, F.coalesce(valid, F.lit(False))
+    amount = F.when(text.rlike(PRICE_TEXT), text.try_cast(MONEY))
+    return amount, amount.isNotNull()
 
 
 def channel(raw: Column) -> Column:

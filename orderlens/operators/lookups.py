@@ -12,18 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.sources.model import bounded_broadcast
-
-
-class LookupConflict(RuntimeError):
-    """Raised (inside Spark) when a lookup key maps to two different values."""
-
 
 def unique_lookup(df: DataFrame, key: Column, values: dict[str, Column], what: str) -> DataFrame:
     """One row per key with its single value set; fails the job on a conflicting key.
 
     ``key`` and ``values`` are expressions over ``df``; the result has the columns ``key``
-    and the names of ``values``.  It is marked for broadcast only while it stays small.
+    and the names of ``values``. Spark broadcasts it by its size in bytes.
     """
     pairs = df.select(key.alias("key"), *[v.alias(n) for n, v in values.items()]).distinct()
     names = list(values)
@@ -33,4 +27,4 @@ def unique_lookup(df: DataFrame, key: Column, values: dict[str, Column], what: s
     checked = agg.select(
         "key", *[F.when(F.col("_n") > 1, F.raise_error(message)).otherwise(F.col(n)).alias(n)
                  for n in names])
-    return bounded_broadcast(checked)
+    return checked

@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from orderlens.functions import sqltext as Q
 from orderlens.functions.text import name_key, parse_date, trim_space
 from orderlens.operators import cleaning as C
-from orderlens.plans import quality
+from orderlens.plans import quality, reports
 from orderlens.plans.sales import _kpis
-from orderlens.sources.model import MODEL_TABLES, SCHEMAS, Model, bounded_broadcast, read_table
+from orderlens.sources.folders import work_folder
+from orderlens.sources.model import MODEL_TABLES, SCHEMAS, Model, read_table
 
 ORDER_COLS = [f.name for f in SCHEMAS["shop_orders"].fields]
 STATUS_COLS = [f.name for f in SCHEMAS["order_status"].fields]
@@ -119,7 +120,7 @@ _PRICE_TEXT = Q.trim_space("replace(replace(usd_price, '$', ''), ',', '')")
 INGEST_LANDING_ORDERS_SQL = f"""
 WITH pl AS (SELECT DISTINCT {Q.name_key('raw_name')} AS k, product_name, product_id
             FROM product_lookup),
-p AS (SELECT *, CASE WHEN regexp_full_match({_PRICE_TEXT}, '[0-9]+([.][0-9]+)?')
+p AS (SELECT *, CASE WHEN regexp_full_match({_PRICE_TEXT}, '{C.PRICE_TEXT}')
                      THEN TRY_CAST({_PRICE_TEXT} AS DECIMAL(38,10)) END AS num
       FROM landing_orders),
 ok AS (SELECT * FROM p
@@ -313,6 +314,9 @@ FROM inc
 
 # -- incremental_monthly_kpis --------------------------------------------------------------
 
+KPI_SCHEMA = "revenue decimal(22,2), orders bigint, aov double, order_month_start date"
+
+
 def month_kpis(orders: DataFrame) -> DataFrame:
     """Revenue, orders and AOV per calendar month of dated orders (one row per order_id)."""
     dated = orders.where(F.col("order_ts").isNotNull()).withColumn(
@@ -328,30 +332,42 @@ def touched_months(stored_orders: DataFrame, incoming: DataFrame) -> DataFrame:
             .select(F.trunc("order_ts", "month").alias("order_month_start")).distinct())
 
 
-def refresh_month_kpis(stored_kpis: DataFrame, stored_orders: DataFrame, incoming: DataFrame,
-                       merged: DataFrame) -> DataFrame:
-    """Replace only the months the feed touches; every other stored row is kept as it is.
+def read_month_kpis(spark: SparkSession, path: str) -> DataFrame:
+    """The stored monthly KPIs; months that have lost all their orders are left out."""
+    stored = spark.read.schema(KPI_SCHEMA).parquet(path).where(F.col("orders") > 0)
+    return stored.select("order_month_start", "revenue", "orders", "aov")
+
+
+def write_month_kpis(kpis: DataFrame, path: str) -> None:
+    """Write monthly KPIs, replacing the months that ``kpis`` has and no others."""
+    one_file_each = kpis.repartition("order_month_start")
+    (one_file_each.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("order_month_start").parquet(path))
 
-    The touched months are a calendar-bounded set (at most one row per month of history),
-    broadcast once its size is checked.  A touched month without orders after the merge
-    drops out.
+
+def refresh_month_kpis(path: str, stored_orders: DataFrame, incoming: DataFrame,
+                       merged: DataFrame) -> None:
+    """Recompute and rewrite only the months of the stored table that the feed touches.
+
+    A touched month without orders after the merge is stored with zero orders, since an
+    overwrite cannot remove a month.  A rerun with the same feed writes the same rows.
     """
-    months = bounded_broadcast(touched_months(stored_orders, incoming))
-    fresh = month_kpis(merged.withColumn("order_month_start", F.trunc("order_ts", "month"))
-                       .join(months, "order_month_start", "left_semi")
-                       .drop("order_month_start"))
-    kept = stored_kpis.join(months, "order_month_start", "left_anti")
-    return kept.unionByName(fresh.select(*kept.columns))
+    months = touched_months(stored_orders, incoming)
+    month = F.trunc("order_ts", "month")
+    fresh = month_kpis(merged.join(months, month == months["order_month_start"], "left_semi"))
+    rows = months.join(fresh, "order_month_start", "left")
+    write_month_kpis(rows.fillna(0, ["orders"]), path)
 
 
 def incremental_monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly KPIs after the order feed, recomputing only the months it touches."""
+    """Store the monthly KPIs of the model, then bring them up to date with the order feed."""
     m = Model(spark, root)
     stored_orders = m.orders("order_ts", "usd_price")
+    path = work_folder(spark, "monthly-kpis")
+    write_month_kpis(month_kpis(stored_orders), path)
     incoming = ingest_landing_orders(spark, root)
-    stored_kpis = month_kpis(stored_orders)
-    merged = merged_orders(m, incoming)
-    return refresh_month_kpis(stored_kpis, stored_orders, incoming, merged)
+    refresh_month_kpis(path, stored_orders, incoming, merged_orders(m, incoming))
+    return read_month_kpis(spark, path)
 
 
 INCREMENTAL_MONTHLY_KPIS_SQL = f"""
@@ -390,7 +406,8 @@ def run_daily_refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
 
     Writes a complete model under ``out/model`` (readable by :class:`Model`), the feeds'
     cleaned rows and rejects under ``out/ingest``, the checks of the merged model under
-    ``out/checks`` and the monthly KPIs under ``out/monthly_kpis``.  Each intermediate
+    ``out/checks``, the monthly KPIs under ``out/monthly_kpis``, the date table under
+    ``out/date_dim`` and every report table under ``out/reports``.  Each intermediate
     result is written and read back before the next step uses it, which cuts the lineage
     (a lost executor recomputes one step, not the day) and lets a rerun replace every
     output whole.  Returns the row count of every written table.
@@ -419,8 +436,12 @@ def run_daily_refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
 
     quality.write_integrity_checks(spark, model, os.path.join(out, "checks"))
     stored_orders = m.orders("order_ts", "usd_price")
-    refresh_month_kpis(month_kpis(stored_orders), stored_orders, orders_in, orders).write.mode(
-        "overwrite").parquet(os.path.join(out, "monthly_kpis"))
+    kpis = os.path.join(out, "monthly_kpis")
+    write_month_kpis(month_kpis(stored_orders), kpis)
+    refresh_month_kpis(kpis, stored_orders, orders_in, orders)
+    quality.write_date_dim(spark, model, os.path.join(out, "date_dim"))
+    report_tables = reports.EDA | reports.ADHOC
+    reports.write_report(spark, model, os.path.join(out, "reports"), report_tables)
 
     written = {f"model/{t}": path(t) for t in MODEL_TABLES}
     written |= {"ingest/orders": os.path.join(ingest, "orders", "orders"),
@@ -429,7 +450,8 @@ def run_daily_refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
                 "ingest/status_quarantine": os.path.join(ingest, "status", "quarantine"),
                 "ingest/customers": os.path.join(ingest, "customers", "customers"),
                 "checks": os.path.join(out, "checks"),
-                "monthly_kpis": os.path.join(out, "monthly_kpis")}
+                "monthly_kpis": kpis, "date_dim": os.path.join(out, "date_dim")}
+    written |= {f"reports/{name}": os.path.join(out, "reports", name) for name in report_tables}
     parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("table_name"), "rows") for name, p in written.items()]
     summary = parts[0]
@@ -439,29 +461,8 @@ def run_daily_refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """What the daily job would produce, without writing: rows per output table.
-
-    The same plans as :func:`run_daily_refresh`, evaluated lazily: merged model tables,
-    cleaned and rejected feed rows, open integrity violations and refreshed KPI months.
-    """
-    m = Model(spark, root)
-    orders_in = ingest_landing_orders(spark, root)
-    orders = merged_orders(m, orders_in)
-    outputs = {
-        "model/shop_orders": orders,
-        "model/order_status": merged_status(m, ingest_landing_status(spark, root), orders),
-        "model/shop_customers": merged_customers(m, ingest_landing_customers(spark, root)),
-        "ingest/orders_quarantine": quarantined_orders(spark, root),
-        "ingest/status_quarantine": quarantined_status(spark, root),
-        "monthly_kpis": incremental_monthly_kpis(spark, root),
-    }
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"),
-                                                            "rows")
-             for name, df in outputs.items()]
-    summary = parts[0]
-    for part in parts[1:]:
-        summary = summary.unionByName(part)
-    return summary
+    """Run the daily job into a new folder; returns the row count of every written table."""
+    return run_daily_refresh(spark, root, work_folder(spark, "daily-refresh"))
 
 
 # -- quarantine_summary --------------------------------------------------------------------
@@ -477,7 +478,7 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 QUARANTINE_SUMMARY_SQL = f"""
-WITH p AS (SELECT *, CASE WHEN regexp_full_match({_PRICE_TEXT}, '[0-9]+([.][0-9]+)?')
+WITH p AS (SELECT *, CASE WHEN regexp_full_match({_PRICE_TEXT}, '{C.PRICE_TEXT}')
                           THEN TRY_CAST({_PRICE_TEXT} AS DECIMAL(38,10)) END AS num
            FROM landing_orders),
 r AS (SELECT 'landing_orders' AS feed, batch_id,

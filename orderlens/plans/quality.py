@@ -17,7 +17,7 @@ from orderlens.functions import sqltext as Q
 from orderlens.functions.text import parse_date, region_key
 from orderlens.operators import cleaning as C
 from orderlens.operators.periods import season
-from orderlens.sources.model import MODEL_TABLES, SCHEMAS, Model, bounded_broadcast, read_table
+from orderlens.sources.model import MODEL_TABLES, SCHEMAS, Model, read_table
 
 PROFILED_TABLES = ("shop_orders", "shop_customers", "order_status")
 
@@ -32,7 +32,7 @@ def standardize_dates(spark: SparkSession, root: str, max_year: int = 2030) -> D
 
 
 STANDARDIZE_DATES_SQL = f"""
-SELECT order_id, ingested_at, order_ts AS order_ts_raw, {Q.parse_date('order_ts')} AS order_ts
+SELECT order_id, ingested_at, order_ts AS order_ts_raw, {Q.parse_date('order_ts', 2030)} AS order_ts
 FROM landing_orders
 """
 
@@ -173,7 +173,7 @@ cc AS (SELECT lc.country_code AS raw, coalesce(cl.alpha2, {Q.code_key('lc.countr
        FROM landing_customers lc LEFT JOIN cl ON {Q.code_key('lc.country_code')} = cl.k),
 rules AS (
   SELECT 'order_ts' AS rule, count(*) AS rows,
-         count(*) FILTER (WHERE strftime({Q.parse_date('order_ts')}, '%Y-%m-%d')
+         count(*) FILTER (WHERE strftime({Q.parse_date('order_ts', 2030)}, '%Y-%m-%d')
                                 IS DISTINCT FROM order_ts) AS changed_rows
   FROM landing_orders
   UNION ALL SELECT 'product_name', count(*),
@@ -337,8 +337,7 @@ def model_integrity_checks(spark: SparkSession, root: str) -> DataFrame:
         "orders_without_customer": (F.sum("n"), F.coalesce(
             F.sum(F.when(F.col("user_id").isNull(), F.col("n"))), F.lit(0)))})
 
-    geo = bounded_broadcast(m.table("geo_lookup").select(
-        F.col("country_code").alias("geo_code")).distinct())
+    geo = m.table("geo_lookup").select(F.col("country_code").alias("geo_code")).distinct()
     cust = m.customers("country_code")
     located = cust.join(geo, cust["country_code"] == geo["geo_code"], "left")
     geo_check = _check_rows(located, {

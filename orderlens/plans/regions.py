@@ -133,8 +133,13 @@ FROM js WHERE order_ts IS NOT NULL GROUP BY 1, 2
 # -- product_by_region --------------------------------------------------------------------
 
 def product_by_region(spark: SparkSession, root: str) -> DataFrame:
-    """Orders, refund rate, revenue and revenue per order for each product in each region."""
+    """Orders, refund rate, revenue and revenue per order for each product in each region.
+
+    Orders without a product id count as no order, so their two rates are NULL.
+    """
     facts = geo_facts(Model(spark, root), "product_id", "product_name", status=True)
+    named = F.when(F.col("product_id").isNotNull(), F.col("orders")).otherwise(0)
+    facts = facts.withColumn("orders", named.cast("bigint"))
     return (facts.select(
         "region", "product_id", "product_name", "orders",
         M.pct(F.col("refunds"), F.col("orders")).alias("refund_rate"),
@@ -259,7 +264,7 @@ def baseline_gap(spark: SparkSession, root: str, by: str = "region", baseline: i
     if by in GEO_DIMENSIONS:
         facts = geo_facts(m, "order_year", by=(by,), dated=True, years=(baseline, year))
     else:
-        facts = geo_facts(m, "order_year", by, by=(), dated=True, years=(baseline, year))
+        facts = geo_facts(m, "order_year", by, dated=True, years=(baseline, year))
 
     def side(col: str, y: int) -> Column:
         return F.coalesce(F.sum(F.when(F.col("order_year") == y, F.col(col))), F.lit(0))

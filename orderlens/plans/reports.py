@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.plans import customers, products, regions, sales
+from orderlens.sources.folders import work_folder
 
 Analysis = Callable[[SparkSession, str], DataFrame]
 
@@ -77,10 +78,10 @@ def write_report(spark: SparkSession, root: str, out: str,
 
 
 def eda_report(spark: SparkSession, root: str) -> DataFrame:
-    """The exploratory report as one table: each analysis with the rows it returns."""
-    return _index({name: analysis(spark, root) for name, analysis in EDA.items()})
+    """Write the exploratory report to a new folder; returns each table's name and rows."""
+    return write_report(spark, root, work_folder(spark, "eda-report"), EDA)
 
 
 def adhoc_report(spark: SparkSession, root: str) -> DataFrame:
-    """The ad hoc report as one table: each analysis with the rows it returns."""
-    return _index({name: analysis(spark, root) for name, analysis in ADHOC.items()})
+    """Write the ad hoc report to a new folder; returns each table's name and rows."""
+    return write_report(spark, root, work_folder(spark, "adhoc-report"), ADHOC)

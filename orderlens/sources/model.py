@@ -53,10 +53,6 @@ SCHEMAS: dict[str, T.StructType] = {
 MODEL_TABLES = ("shop_orders", "shop_customers", "order_status",
                 "geo_lookup", "country_lookup", "product_lookup")
 
-# The geography lookup is a fixed list of countries; it is broadcast only while it stays
-# below this many rows, and joined by shuffle beyond.
-LOOKUP_BROADCAST_ROWS = 100_000
-
 
 class SchemaMismatch(ValueError):
     """A stored table does not have the documented columns and types."""
@@ -81,9 +77,6 @@ def check_schema(found: T.StructType, expected: T.StructType, name: str) -> None
 # time; reading the footer costs a Spark job, so each version of a file is checked once.
 _CHECKED: set[tuple[str, float | None]] = set()
 
-# The broadcast size check of the geography lookup, by path and modification time.
-_SMALL: dict[tuple[str, float | None], bool] = {}
-
 
 def _version(path: str) -> float | None:
     try:
@@ -103,20 +96,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(expected).parquet(path)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
-    """Mark a lookup for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned unmarked, so
-    Spark joins it by shuffle instead of shipping it to every executor.
-    """
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
-def is_small(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def year_range(*years: int) -> Column:
     """Orders dated in the given calendar years, as date ranges that reach the Parquet scan."""
     cond = None
@@ -174,15 +153,10 @@ class Model:
         return self.table("order_status").select("order_id", *cols)
 
     def geo(self, *cols: str) -> DataFrame:
-        """Geography with ``region`` normalised; marked for broadcast while it stays small."""
-        geo = self.table("geo_lookup").select(
+        """Geography with ``region`` normalised; Spark broadcasts it by its size in bytes."""
+        return self.table("geo_lookup").select(
             "country_code", *[c for c in cols if c != "region"],
             *([region_key(F.col("region")).alias("region")] if "region" in cols else []))
-        path = table_path(self.root, "geo_lookup")
-        version = (path, _version(path))
-        if version[1] is None or version not in _SMALL:
-            _SMALL[version] = is_small(self.table("geo_lookup"))
-        return F.broadcast(geo) if _SMALL[version] else geo
 
     def with_status(self, orders: DataFrame, *cols: str) -> DataFrame:
         """Inner join of orders to their status row; orders without one drop out."""

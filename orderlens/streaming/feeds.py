@@ -26,8 +26,6 @@ order between days instead of counting it twice.
 from __future__ import annotations
 
 import os
-import tempfile
-import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,26 +34,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions import measures as M
 from orderlens.plans import feeds
-from orderlens.sources.model import SCHEMAS, bounded_broadcast
+from orderlens.sources.folders import work_folder
+from orderlens.sources.model import SCHEMAS
 
 BATCH_COL = "stream_batch"
 
 
-def work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run under the session's ``spark.checkpoint.dir``.
-
-    On a cluster that setting names shared storage.  A local session without it gets a new
-    temporary folder, which is also made the session's checkpoint folder.
-    """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="orderlens-")
-        spark.sparkContext.setCheckpointDir(root)
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
-
-
 def _write_batch(df: DataFrame, out: str, part: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(out, part, f"{BATCH_COL}={batch_id}"))
 
@@ -110,7 +94,6 @@ def _orders_sink(out: str, product_lookup: DataFrame, daily: bool):
         ids = log.where(F.col(BATCH_COL) == batch_id).select("order_id").distinct()
         days = (log.join(ids, "order_id", "left_semi").where(F.col("order_ts").isNotNull())
                 .select(F.col("order_ts").alias("order_day")).distinct())
-        days = bounded_broadcast(days)
         (_day_totals(log.drop(BATCH_COL), days).repartition("order_day").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("order_day")
          .parquet(os.path.join(out, "daily")))

@@ -11,7 +11,7 @@ import inspect
 
 import pytest
 
-from conftest import assert_same_rows
+from sqlcompare import assert_same_rows
 
 MODULES = ("orderlens.plans.sales", "orderlens.plans.products", "orderlens.plans.customers",
            "orderlens.plans.regions", "orderlens.plans.quality", "orderlens.plans.feeds")

@@ -18,7 +18,7 @@ MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct",
 PADS = ["", " ", "  ", "\t", "\u00a0"]
 
 
-def _expected(text: str | None, max_year: int = 2030) -> dt.date | None:
+def _expected(text: str | None, max_year: int = 2099) -> dt.date | None:
     if text is None:
         return None
     t = text.strip(" \t\u00a0")
@@ -80,6 +80,12 @@ def test_parse_date_follows_the_layout_rules(spark):
     assert sum(v is not None for v in got.values()) > 100
 
 
+def test_two_digit_years_are_in_this_century_unless_limited(spark):
+    df = spark.createDataFrame([("3/7/45",)], "t string")
+    got = df.select(parse_date(F.col("t")), parse_date(F.col("t"), 2030)).first()
+    assert tuple(got) == (dt.date(2045, 3, 7), dt.date(1945, 3, 7))
+
+
 def test_price_rule_keeps_non_negative_amounts_with_two_decimals(spark):
     from decimal import Decimal
 
@@ -89,7 +95,7 @@ def test_price_rule_keeps_non_negative_amounts_with_two_decimals(spark):
         "1234.56": Decimal("1234.56"), "$1,234.56": Decimal("1234.56"), " 12.5 ": Decimal("12.50"),
         "0": Decimal("0.00"), "0.00": Decimal("0.00"), "7": Decimal("7.00"),
         "1.230": Decimal("1.23"), "1.234": None, "-3.00": None, "": None, "N/A": None,
-        "12.": None, ".5": None, "1e3": None, "99999999999.99": None, None: None,
+        "12.": None, ".5": Decimal("0.50"), "1.00000000001": None, "1e3": None, "99999999999.99": None, None: None,
     }
     df = spark.createDataFrame([(k,) for k in cases], "p string")
     amount, valid = price(F.col("p"))

@@ -4,9 +4,11 @@ lookups that fail loudly on a conflicting key."""
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from orderlens.operators import cleaning as C
 from orderlens.plans import feeds
@@ -26,14 +28,31 @@ def test_daily_refresh_writes_a_readable_model_and_reruns_unchanged(spark, data_
     assert first["model/shop_orders"] == len(orders_once)
     assert first["model/shop_orders"] == merged.table("shop_orders").select("order_id").distinct().count()
     assert _rows(merged.table("shop_orders")) == _rows(feeds.merge_orders(spark, root))
-    assert _rows(spark.read.parquet(f"{out}/monthly_kpis")) == _rows(
+    assert _rows(feeds.read_month_kpis(spark, f"{out}/monthly_kpis")) == _rows(
         feeds.incremental_monthly_kpis(spark, root))
     assert first["ingest/orders_quarantine"] == feeds.quarantined_orders(spark, root).count()
     again = {r.table_name: r.rows for r in feeds.run_daily_refresh(spark, root, out).collect()}
     assert again == first
     assert _rows(Model(spark, f"{out}/model").table("shop_orders")) == orders_once
-    lazy = {r.table_name: r.rows for r in feeds.daily_refresh(spark, root).collect()}
-    assert all(first[k] == v for k, v in lazy.items())
+    assert first["date_dim"] == first["model/shop_orders"]
+    assert sum(name.startswith("reports/") for name in first) == 31
+
+
+def test_monthly_kpis_keep_months_that_the_feed_does_not_touch(spark, tmp_path):
+    # Made-up orders: one moves from March to April, one is new in April, February stays.
+    orders = "order_id string, order_ts date, usd_price decimal(12,2)"
+    def rows(*found):
+        return spark.createDataFrame([(i, dt.date(2024, m, 5), Decimal(p)) for i, m, p in found], orders)
+
+    stored = rows(("a", 2, 10), ("b", 3, 20))
+    incoming, merged = rows(("b", 4, 30), ("c", 4, 50)), rows(("a", 2, 10), ("b", 4, 30), ("c", 4, 50))
+    path = str(tmp_path / "kpis")
+    marked = feeds.month_kpis(stored).withColumn("orders", F.lit(77).cast("bigint"))
+    feeds.write_month_kpis(marked, path)
+    for _ in range(2):
+        feeds.refresh_month_kpis(path, stored, incoming, merged)
+        found = {r.order_month_start.month: (r.orders, r.aov) for r in feeds.read_month_kpis(spark, path).collect()}
+        assert found == {2: (77, 10.0), 4: (2, 40.0)}
 
 
 def test_quarantine_names_a_reason_for_each_rejected_row(spark):
