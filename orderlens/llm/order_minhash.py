@@ -123,10 +123,11 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _candidates(members: DataFrame, turn: int) -> DataFrame:
     """Pairs (a, b) to compare, of texts that share a sketch and are not yet in the same part.
 
-    Every text of a bucket is compared with two pivots, which differ from turn to turn. After
-    the first turn, a small bucket is compared pair by pair.
+    Every text of a bucket is compared with two pivots. They are drawn anew each turn, but alike
+    in all buckets, so that texts with many common sketches meet the same few pivots. In the
+    second turn a small bucket is compared pair by pair, which settles it.
     """
-    by_chance = F.struct(F.xxhash64("key", "id", F.lit(turn)).alias("h"), "id", "size", "part")
+    by_chance = F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "size", "part")
     buckets = members.groupBy("key").agg(
         F.min(by_chance).alias("low"),
         F.max(by_chance).alias("high"),
@@ -134,11 +135,13 @@ def _candidates(members: DataFrame, turn: int) -> DataFrame:
         F.max("part").alias("y"),
         F.count("*").alias("n"),
     )
+    if turn > 1:
+        buckets = buckets.where(F.col("n") > SMALL_BUCKET)
     buckets = buckets.where("x != y").select("key", "n", F.array("low", "high").alias("pivots"))
     met = members.join(buckets, "key")
     partner = F.explode(F.transform("pivots", lambda p: F.struct(p["id"], p["size"], p["part"]))).alias("p")
     pairs = met.select("id", "size", "part", partner)
-    if turn:
+    if turn == 1:
         small = met.where(F.col("n") <= SMALL_BUCKET)
         all_of = small.groupBy("key").agg(F.collect_list(F.struct("id", "size", "part")).alias("all"))
         pairs = pairs.unionAll(small.join(all_of, "key").select("id", "size", "part", F.explode("all")))
