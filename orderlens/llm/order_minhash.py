@@ -163,6 +163,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sketched = cut_lineage(_sketch(texts))
     several = sketched.groupBy("key").agg(F.min("id").alias("x"), F.max("id").alias("y")).where("x != y").select("key")
     shared = cut_lineage(sketched.join(several, "key"))
+    # Only texts that share a sketch are read again, so no turn moves the others.
+    texts = cut_lineage(texts.join(shared.select("id").distinct(), "id", "left_semi"))
     links, components, turn = None, None, 0
     while True:
         parts = shared.withColumn("part", F.col("id"))
