@@ -6,10 +6,9 @@ order, so two texts share it only if they agree on these shingles and on their o
 share one of several sketches are candidates. They are verified by aligning their shingles in
 order, within the band of shifts that the required similarity leaves room for.
 
-Equal texts are grouped first and sketched once. Within a sketch's bucket, texts are compared with
-two pivots, so a bucket of n texts costs 2n comparisons. What they leave unconnected is compared
-with new pivots, and pair by pair in small buckets, until a turn finds no further link. A group is
-a connected component of links.
+Equal texts are grouped first and sketched once. Each text is then compared with one pivot of its
+buckets. What that leaves apart is compared with two new pivots of every bucket, and pair by pair in
+small buckets, until a turn finds no further link. A group is a connected component of links.
 """
 
 from __future__ import annotations
@@ -123,14 +122,17 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _candidates(members: DataFrame, turn: int) -> DataFrame:
     """Pairs (a, b) to compare, of texts that share a sketch and are not yet in the same part.
 
-    Every text of a bucket is compared with two pivots. They are drawn anew each turn, but alike
-    in all buckets, so that texts with many common sketches meet the same few pivots. In the
-    second turn a small bucket is compared pair by pair, which settles it.
+    Pivots are drawn anew each turn, but alike in all buckets, so that texts with many common
+    sketches meet the same few pivots. In the first turn each text is compared with one pivot of
+    its buckets, which joins most of a large group at one comparison a text. Later turns compare
+    what is still apart with two pivots of every bucket; the second one also compares small
+    buckets pair by pair, which settles them.
     """
-    by_chance = F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "size", "part")
+    members = members.withColumn("h", F.xxhash64("id", F.lit(turn)))
+    member = F.struct("h", "id", "size", "part")
     buckets = members.groupBy("key").agg(
-        F.min(by_chance).alias("low"),
-        F.max(by_chance).alias("high"),
+        F.min(member).alias("low"),
+        F.max(member).alias("high"),
         F.min("part").alias("x"),
         F.max("part").alias("y"),
         F.count("*").alias("n"),
@@ -139,14 +141,15 @@ def _candidates(members: DataFrame, turn: int) -> DataFrame:
         buckets = buckets.where(F.col("n") > SMALL_BUCKET)
     buckets = buckets.where("x != y").select("key", "n", F.array("low", "high").alias("pivots"))
     met = members.join(buckets, "key")
-    partner = F.explode(F.transform("pivots", lambda p: F.struct(p["id"], p["size"], p["part"]))).alias("p")
-    pairs = met.select("id", "size", "part", partner)
+    pairs = met.select("id", "size", "part", F.explode("pivots").alias("p"))
     if turn == 1:
         small = met.where(F.col("n") <= SMALL_BUCKET)
-        all_of = small.groupBy("key").agg(F.collect_list(F.struct("id", "size", "part")).alias("all"))
+        all_of = small.groupBy("key").agg(F.collect_list(member).alias("all"))
         pairs = pairs.unionAll(small.join(all_of, "key").select("id", "size", "part", F.explode("all")))
     alike = F.least("size", "p.size") >= SIMILARITY * F.greatest("size", "p.size")
     pairs = pairs.where(alike & (F.col("part") != F.col("p.part")))
+    if turn == 0:
+        pairs = pairs.groupBy("id").agg(F.min("p").alias("p"))
     return pairs.select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")).distinct()
 
 
