@@ -537,3 +537,41 @@ SELECT CAST(date_trunc('month', order_ts) AS DATE) AS order_month_start, region,
        {Q.pct('count(*) FILTER (WHERE days_till_delivery > 7)', 'count(*)')} AS late_pct
 FROM js WHERE order_ts IS NOT NULL AND days_till_delivery IS NOT NULL GROUP BY 1, 2
 """
+
+
+# -- mobile_first_regions -----------------------------------------------------------------
+
+def mobile_first_regions(spark: SparkSession, root: str, baseline: int = 2022) -> DataFrame:
+    """Mobile share of orders per region and year beside the revenue gap to the baseline year.
+
+    Shows where a mobile-first strategy pays.  The share counts orders with a known channel
+    only; the gap is NULL for a region without revenue in the baseline year.
+    """
+    m = Model(spark, root)
+    sums = ("orders", "mobile", "known", "revenue")
+    per = m.dated("customer_id", "usd_price", "order_channel").groupBy("customer_id", "order_year").agg(
+        F.count("order_id").alias("orders"), F.count_if(F.col("order_channel") == "mobile").alias("mobile"),
+        F.count("order_channel").alias("known"), F.sum("usd_price").alias("revenue"))
+    facts = (m.by_customer_geo(per, "region").groupBy("region", "order_year")
+             .agg(*[F.sum(c).alias(c) for c in sums]))
+    base = F.max(F.when(F.col("order_year") == baseline, F.col("revenue"))).over(Window.partitionBy("region"))
+    return facts.withColumn("base", base).select(
+        "region", "order_year", "orders",
+        M.pct_dec(F.col("mobile"), F.col("known")).cast("double").alias("mobile_share_pct"),
+        M.money(F.col("revenue")).alias("revenue"),
+        M.pct_dec(F.col("revenue") - F.col("base"), F.col("base")).cast("double").alias("baseline_gap_pct")
+    ).orderBy("region", "order_year")
+
+
+MOBILE_FIRST_REGIONS_SQL = f"""
+WITH {JOINED_SQL},
+f AS (SELECT region, CAST(year(order_ts) AS INTEGER) AS order_year, count(order_id) AS orders,
+             count(*) FILTER (WHERE order_channel = 'mobile') AS mobile, count(order_channel) AS known,
+             sum(usd_price) AS revenue
+      FROM j WHERE order_ts IS NOT NULL GROUP BY 1, 2)
+SELECT f.region, f.order_year, CAST(f.orders AS BIGINT) AS orders,
+       CAST({Q.pct_dec('f.mobile', 'f.known')} AS DOUBLE) AS mobile_share_pct,
+       {Q.money('f.revenue')} AS revenue,
+       CAST({Q.pct_dec('(f.revenue - b.revenue)', 'b.revenue')} AS DOUBLE) AS baseline_gap_pct
+FROM f LEFT JOIN f b ON b.region IS NOT DISTINCT FROM f.region AND b.order_year = 2022
+"""
