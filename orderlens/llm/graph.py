@@ -29,24 +29,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     to the smallest of them, first the larger ones and then the smaller ones, until every node
     hangs on the smallest of its component; that takes few passes however long the chains are.
     """
-    edges = links.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
-    edges = cut_lineage(edges)
-    before = None
+    edges = links.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    edges = cut_lineage(edges.distinct())
     while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if state == before:
-            return (
-                edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
-                .unionAll(edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())
-            )
-        before = state
-        both = edges.select(F.col("high").alias("u"), F.col("low").alias("v")).unionAll(
-            edges.select(F.col("low").alias("u"), F.col("high").alias("v"))
-        )
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        edges = both.where("v > u").join(least, "u").select(F.col("v").alias("high"), F.col("m").alias("low"))
-        edges = edges.distinct()
+        # Done when each node names one root, and each root itself.
+        named = edges.select("low", F.explode(F.array("high", "low")).alias("node"))
+        named = cut_lineage(named.groupBy("node").agg(F.min("low").alias("component"), F.max("low").alias("other")))
+        if named.where("component != other").isEmpty():
+            return named.select("node", "component")
+        ends = edges.select("low", F.explode(F.array("high", "low")).alias("end"))
+        least = ends.groupBy("end").agg(F.min("low").alias("m")).withColumnRenamed("end", "low")
+        edges = edges.join(least, "low").select("high", F.col("m").alias("low")).distinct()
         least = edges.groupBy("high").agg(F.min("low").alias("m"))
-        kept = edges.join(least, "high")
-        edges = kept.where("low != m").select(F.col("low").alias("high"), F.col("m").alias("low"))
-        edges = cut_lineage(edges.unionAll(least.select("high", F.col("m").alias("low"))).distinct())
+        edges = edges.join(least, "high").select("m", F.explode(F.array("high", "low")).alias("high"))
+        edges = cut_lineage(edges.where("high != m").select("high", F.col("m").alias("low")).distinct())

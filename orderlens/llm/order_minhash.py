@@ -174,7 +174,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         if components is not None:
             named = components.withColumnRenamed("node", "id")
             parts = shared.join(named, "id", "left").withColumn("part", F.coalesce("component", "id"))
-        found = cut_lineage(_verified(cut_lineage(_candidates(parts, turn)), texts))
+        pairs = cut_lineage(_candidates(parts, turn))
+        if turn and pairs.isEmpty():
+            break
+        found = cut_lineage(_verified(pairs, texts))
         if turn and found.isEmpty():
             break
         links = found if links is None else links.unionAll(found)
