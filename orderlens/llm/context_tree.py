@@ -1,14 +1,16 @@
 """Scores texts with a byte model learnt by context-tree weighting, beside a plain word model.
 
-The model reads a text word by word. A byte is coded as eight binary decisions. For each decision,
-every context of zero to six preceding bytes of the word, start included, has a
+The byte model reads the running text, white space included, and then an end mark. A byte is coded
+as eight binary decisions. For each decision, every context of zero to six preceding bytes has a
 Krichevsky-Trofimov estimate; context-tree weighting mixes the estimates of all depths by how well
-each has coded the training text. After a word comes the white space that ended it, or the end of
-the text, so every byte is coded exactly once and the probabilities of all texts add up to one.
-
-A word's code length depends on the word alone. The corpus is therefore gathered into a table of
-distinct words, and the tree is learnt from it and applied to it. The texts then look their words
-up: the most frequent ones in a small table that all tasks get, the others by a join.
+each has coded the training text. Every byte is coded exactly once, so the probabilities of all
+texts add up to one.
+
+The corpus is gathered into a table of byte runs: a byte and the six before it. Runs whose last
+three context bytes agree are dealt to the same task, which works out all longer contexts. What is
+left are contexts of up to two bytes, whose number does not grow with the corpus; all tasks get
+them. The texts then look their runs and words up: the most frequent ones in small tables that all
+tasks get, the others by a join.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +29,20 @@ from orderlens.llm.columns import table, text_or_empty
 from orderlens.llm.graph import cut_lineage
 
 DEPTH = 6
-#: Byte runs that the tree may hold at full depth. In a larger corpus the rarer runs count in the
-#: shorter contexts only, which bounds the model and keeps every count.
-MODEL_ROWS = 300_000
-#: Words that every task can look up by itself.
+#: Context bytes that the runs of one task share, and contexts that are worked out for all tasks.
+SHARED_DEPTH = 3
+#: Words and byte runs that every task can look up by itself.
 FREQUENT_WORDS = 150_000
-#: Distinct words that a task holds before it hands its counts on.
+FREQUENT_RUNS = 2_000_000
+#: Distinct words, and bytes of text, that a task holds before it hands its counts on.
 HELD_WORDS = 400_000
-#: Keys of the word table that no word can have: the white space characters, and the text's end.
-SPACES = tuple(bytes([c]) for c in b" \t\n\r\x0b\x0c")
+HELD_BYTES = 8_000_000
+#: Runs that a task works out at once.
+TREE_RUNS = 200_000
+#: The key of the word table that counts texts; no word has a space.
 END = b" end"
+#: Stands before and after each text; no UTF-8 text has this byte.
+EDGE = b"\xff"
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -45,91 +52,189 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shifted
 
 
-def byte_runs(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of each word, and the space after it, with the bytes before it in one integer.
+def byte_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of each text, and its end mark, with the six bytes before it in one integer.
 
-    Returns the runs and the number of the word that each belongs to. Places before a word's
-    start hold a space.
+    Returns the runs and the number of the text that each belongs to. The byte itself is lowest and
+    the one just before it highest, so runs with the same nearest context are neighbours in order.
     """
-    data = np.frombuffer(b"".join(b" " * DEPTH + w + b" " for w in words), dtype=np.uint8).astype(np.int64)
-    lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1
+    data = np.frombuffer(b"".join(EDGE * DEPTH + t + EDGE for t in texts), dtype=np.uint8)
+    lengths = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts)) + 1
     runs = np.zeros(max(len(data) - DEPTH, 0), dtype=np.int64)
-    for i in range(DEPTH + 1):
+    for i in (*range(DEPTH - 1, -1, -1), DEPTH):
         runs = runs << 8 | data[i : i + len(runs)]
-    owner = np.repeat(np.arange(len(words)), lengths)
-    start = np.cumsum(lengths + DEPTH) - lengths - DEPTH
-    within = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    return runs[start[owner] + within], owner
-
-
-def _node(runs: np.ndarray, depth: int, bit: int) -> np.ndarray:
-    """The tree node that decides a run's bit number `bit` in the context of `depth` bytes."""
-    context = runs >> 8 & ((1 << 8 * depth) - 1)
-    return (depth << 8 * DEPTH | context) << 8 | 1 << bit | (runs & 255) >> (8 - bit)
-
-
-class ContextTree:
-    """Mixing weights and estimates of all nodes, from counted byte runs."""
-
-    def __init__(self, all_runs: np.ndarray, all_counts: np.ndarray, depths: np.ndarray) -> None:
-        """`depths` is the number of context bytes up to which each run counts."""
-        keys, ones, weights = [], [], []
-        below: tuple[np.ndarray, np.ndarray] | None = None
-        for depth in range(DEPTH, -1, -1):
-            runs, counts = all_runs[depths >= depth], all_counts[depths >= depth]
-            node = np.concatenate([_node(runs, depth, bit) for bit in range(8)])
-            bits = np.concatenate([runs >> (7 - bit) & 1 for bit in range(8)])
-            key, at = np.unique(node, return_inverse=True)
-            total = np.bincount(at, np.tile(counts, 8), len(key))
-            one = np.bincount(at, np.tile(counts, 8) * bits, len(key))
+    owner = np.repeat(np.arange(len(texts)), lengths)
+    return runs[np.arange(len(owner)) + DEPTH * owner], owner
+
+
+class Level(NamedTuple):
+    """The contexts of one depth; each array has a row per binary decision of a byte."""
+
+    at: np.ndarray  # place of each run of the deepest level
+    ones: np.ndarray
+    weights: np.ndarray
+    seen: np.ndarray
+
+
+class Counts(NamedTuple):
+    """Byte runs in order, their training counts, and how well longer contexts code their decisions."""
+
+    runs: np.ndarray
+    n: np.ndarray
+    coded: np.ndarray
+
+
+def shorten(found: Counts) -> tuple[Counts, np.ndarray]:
+    """The counts of the contexts without their farthest byte, and the place of each run there."""
+    runs, at = np.unique(found.runs >> 16 << 8 | found.runs & 255, return_inverse=True)
+    coded = np.array([np.bincount(at, c, len(runs)) for c in found.coded])
+    return Counts(runs, np.bincount(at, found.n, len(runs)), coded), at
+
+
+def weigh(found: Counts, depths: range) -> tuple[list[Level], Counts]:
+    """Estimates and mixing weights of the contexts of `depths`, and the counts for the next depth."""
+    levels, at = [], np.arange(len(found.runs))
+    for depth in depths:
+        runs, n, coded = found
+        ones, weights, whole = (np.zeros((8, len(runs))) for _ in range(3))
+        seen = np.zeros((8, len(runs)), dtype=bool)
+        for bit in range(8):
+            node = runs >> 8 - bit
+            first = np.concatenate(([True], node[1:] != node[:-1]))[: len(node)]
+            group = np.cumsum(first) - 1
+            total = np.bincount(group, n)
+            one = np.bincount(group, n * (runs >> 7 - bit & 1))
             own = _log_gamma(total - one + 0.5) + _log_gamma(one + 0.5) - _log_gamma(total + 1) - np.log(np.pi)
-            weight, mixed = np.ones(len(key)), own
-            if below is not None:
-                # A deeper node's parent has the same decision and one context byte less.
-                child, coded = below
-                context = child >> 8 & ((1 << 8 * depth) - 1)
-                parent = (depth << 8 * DEPTH | context) << 8 | child & 255
-                deeper = np.bincount(np.searchsorted(key, parent), coded, len(key))
+            weight, mixed = np.ones(len(total)), own
+            if depth < DEPTH:
+                deeper = np.bincount(group, coded[bit])
                 weight = 1 / (1 + np.exp(np.clip(deeper - own, -700, 700)))
                 mixed = np.logaddexp(own, deeper) - np.log(2)
-            below = (key, mixed)
-            keys.append(key)
-            ones.append((one + 0.5) / (total + 1))
-            weights.append(weight)
-        order = np.argsort(np.concatenate(keys))
-        self.keys = np.concatenate(keys)[order]
-        self.ones = np.concatenate(ones)[order].astype(np.float32)
-        self.weights = np.concatenate(weights)[order].astype(np.float32)
-        self.known = np.sort(all_runs[depths == DEPTH])
-        self.known_logs = self._mixed(self.known).astype(np.float32)
-
-    def _mixed(self, runs: np.ndarray) -> np.ndarray:
-        """log10 probability of the last byte of each run after the others."""
-        total = np.zeros(len(runs))
-        for bit in range(8):
-            chance, seen = np.full(len(runs), 0.5), np.zeros(len(runs), dtype=bool)
-            for depth in range(DEPTH, -1, -1):
-                node = _node(runs, depth, bit)
-                at = np.minimum(np.searchsorted(self.keys, node), len(self.keys) - 1)
-                found = self.keys[at] == node if len(self.keys) else seen
-                if found.any():
-                    # The deepest context that was seen counts whole; each shorter one is mixed in.
-                    share = np.where(seen, self.weights[at], 1.0)
-                    chance = np.where(found, share * self.ones[at] + (1 - share) * chance, chance)
-                    seen |= found
-            total += np.log10(np.where(runs >> (7 - bit) & 1 == 1, chance, 1 - chance))
-        return total
-
-    def log10_words(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word and of its end."""
-        runs, owner = byte_runs(words)
-        at = np.minimum(np.searchsorted(self.known, runs), max(len(self.known) - 1, 0))
-        known = self.known[at] == runs if len(self.known) else np.zeros(len(runs), dtype=bool)
-        logs = np.zeros(len(runs))
-        logs[known] = self.known_logs[at[known]]
-        new, back = np.unique(runs[~known], return_inverse=True)
-        logs[~known] = self._mixed(new)[back]
-        return np.bincount(owner, logs, len(words))
+            ones[bit], weights[bit] = ((one + 0.5) / (total + 1))[group], weight[group]
+            seen[bit] = (total > 0)[group]
+            whole[bit, first] = mixed
+        levels.append(Level(at, ones, weights, seen))
+        found = Counts(runs, n, whole)
+        if depth:
+            found, up = shorten(found)
+            at = up[at]
+    return levels, found
+
+
+def log10_runs(runs: np.ndarray, levels: list[Level], upper: list[Level], place: np.ndarray) -> np.ndarray:
+    """log10 probability of the last byte of each run; `place` is that of each run in `upper`."""
+    total = np.zeros(len(runs))
+    for bit in range(8):
+        chance, seen = np.full(len(runs), 0.5), np.zeros(len(runs), dtype=bool)
+        for level, at in [*((x, x.at) for x in levels), *((x, x.at[place]) for x in upper)]:
+            # The deepest context that was seen counts whole; each shorter one is mixed in.
+            found = level.seen[bit][at]
+            share = np.where(seen, level.weights[bit][at], 1.0)
+            chance = np.where(found, share * level.ones[bit][at] + (1 - share) * chance, chance)
+            seen |= found
+        total += np.log10(np.where(runs >> 7 - bit & 1 == 1, chance, 1 - chance))
+    return total
+
+
+def _encoded(text: pa.Scalar) -> bytes:
+    return text.as_py().encode("utf-8", "surrogatepass").lower()
+
+
+def _count_runs(docs: DataFrame) -> DataFrame:
+    """Training counts of the byte runs of the texts, dealt by their nearest context and in order.
+
+    A run has a row for each task that met it; runs that only held-out texts have count 0.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts: tuple[list[bytes], list[bytes]] = ([], [])
+        size = 0
+
+        def out() -> Iterator[pa.RecordBatch]:
+            for held, some in enumerate(texts):
+                runs, n = np.unique(byte_runs(some)[0], return_counts=True)
+                some.clear()
+                yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(n * (1 - held))], names=["run", "n"])
+
+        for batch in batches:
+            for text, held in zip(batch["text"], batch["held_out"].to_pylist(), strict=True):
+                texts[held].append(_encoded(text))
+                size += len(texts[held][-1])
+                if size > HELD_BYTES:
+                    yield from out()
+                    size = 0
+        yield from out()
+
+    counted = docs.select("text", "held_out").mapInArrow(run, "run long, n long")
+    near = F.shiftright("run", 8 * (DEPTH + 1 - SHARED_DEPTH))
+    return cut_lineage(counted.repartition(near).sortWithinPartitions("run"))
+
+
+def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:
+    """The counts of a task's runs, in parts that hold all runs of their nearest contexts."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def out(runs: np.ndarray, n: np.ndarray) -> Counts:
+        distinct, at = np.unique(runs, return_inverse=True)
+        return Counts(distinct, np.bincount(at, n, len(distinct)), np.zeros((8, len(distinct))))
+
+    for batch in batches:
+        held.append((batch["run"].to_numpy(), batch["n"].to_numpy()))
+        if sum(len(runs) for runs, _ in held) >= TREE_RUNS:
+            runs, n = map(np.concatenate, zip(*held, strict=True))
+            near = runs >> 8 * (DEPTH + 1 - SHARED_DEPTH)
+            cut = int(np.searchsorted(near, near[-1]))
+            if cut:
+                yield out(runs[:cut], n[:cut])
+            held = [(runs[cut:], n[cut:])]
+    if held:
+        yield out(*map(np.concatenate, zip(*held, strict=True)))
+
+
+def _score_runs(counted: DataFrame) -> DataFrame:
+    """Every byte run with its training count and the log10 probability of its last byte."""
+    sums = [f"c{bit}" for bit in range(8)]
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _trees(batches):
+            _, (runs, n, coded) = weigh(found, range(DEPTH, SHARED_DEPTH - 1, -1))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (runs, n, *coded)], names=["run", "n", *sums])
+
+    short = counted.mapInArrow(learn, "run long, n double, " + ", ".join(f"{c} double" for c in sums))
+    short = short.groupBy("run").agg(*(F.sum(c).alias(c) for c in ("n", *sums))).toArrow().sort_by("run")
+    runs, n, *coded = (short[c].to_numpy() for c in ("run", "n", *sums))
+    upper, _ = weigh(Counts(runs, n, np.array(coded)), range(SHARED_DEPTH - 1, -1, -1))
+    shared = counted.sparkSession.sparkContext.broadcast((runs, upper))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        short, upper = shared.value
+        for found in _trees(batches):
+            levels, _ = weigh(found, range(DEPTH, SHARED_DEPTH - 1, -1))
+            place = np.searchsorted(short, found.runs >> 8 * (DEPTH + 2 - SHARED_DEPTH) << 8 | found.runs & 255)
+            logs = log10_runs(found.runs, levels, upper, place)
+            columns = [pa.array(found.runs), pa.array(found.n.astype(np.int64)), pa.array(logs)]
+            yield pa.RecordBatch.from_arrays(columns, names=["run", "n", "log"])
+
+    return cut_lineage(counted.mapInArrow(score, "run long, n long, log double"))
+
+
+def _split_runs(scored: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray], DataFrame]:
+    """The most frequent byte runs, in order, with their log10 probabilities, and the other runs."""
+    sizes = scored.groupBy(F.floor(F.log2(F.col("n") + 1)).cast("int").alias("power")).count().collect()
+    least = rows = 0
+    for power, count in sorted(sizes, reverse=True):
+        rows += count
+        if rows > FREQUENT_RUNS:
+            least = (1 << power + 1) - 1
+            break
+    found = scored.where(F.col("n") >= least).select("run", "log").toArrow().sort_by("run")
+    return (found["run"].to_numpy(), found["log"].to_numpy()), scored.where(F.col("n") < least)
+
+
+def run_keys(runs: np.ndarray) -> pa.Array:
+    """Byte runs as keys of the word table; they start with a space, as no word does."""
+    data = (runs | ord(" ") << 8 * (DEPTH + 1)).astype(">i8").tobytes()
+    return pa.Array.from_buffers(pa.binary(8), len(runs), [None, pa.py_buffer(data)]).cast(pa.binary())
 
 
 def _count_words(docs: DataFrame) -> DataFrame:
@@ -147,15 +252,11 @@ def _count_words(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             for text, held in zip(batch["text"], batch["held_out"].to_pylist(), strict=True):
-                data = text.as_py().encode("utf-8", "surrogatepass").lower()
-                words = data.split()
+                words = _encoded(text).split()
                 if held:
                     counts.update(dict.fromkeys(words, 0))
                 else:
                     counts.update(words)
-                    spaces = {c: data.count(c) for c in SPACES}
-                    counts.update(spaces)
-                    counts[b""] += sum(spaces.values()) + 1 - len(words)
                     counts[END] += 1
                 if len(counts) > HELD_WORDS:
                     yield out()
@@ -165,38 +266,6 @@ def _count_words(docs: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _learn(counted: DataFrame) -> ContextTree:
-    """The context tree of the counted words."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            runs, owner = byte_runs(batch["word"].to_pylist())
-            distinct, at = np.unique(runs, return_inverse=True)
-            n = np.bincount(at, batch["n"].to_numpy()[owner], len(distinct)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(n)], names=["run", "n"])
-
-    trained = counted.where("n > 0").select("word", "n").mapInArrow(run, "run long, n long")
-    runs = cut_lineage(trained.groupBy("run").agg(F.sum("n").alias("n")))
-    sizes = runs.groupBy(F.floor(F.log2("n")).cast("int").alias("power")).count().collect()
-    least = rows = 0
-    for power, count in sorted(sizes, reverse=True):
-        rows += count
-        if rows > MODEL_ROWS:
-            least = 1 << power + 1
-            break
-    kept = runs.where(F.col("n") >= least).withColumn("depth", F.lit(DEPTH))
-    depth, rest = DEPTH, runs.where(F.col("n") < least)
-    while least and depth:
-        depth -= 1
-        shorter = F.col("run").bitwiseAND((1 << 8 * (depth + 1)) - 1).alias("run")
-        rest = cut_lineage(rest.groupBy(shorter).agg(F.sum("n").alias("n")))
-        keep = F.col("n") >= (least if depth else 0)
-        kept = kept.unionAll(rest.where(keep).withColumn("depth", F.lit(depth)))
-        rest = rest.where(~keep)
-    found = kept.toArrow()
-    return ContextTree(*(found[c].to_numpy() for c in ("run", "n", "depth")))
-
-
 def score_texts(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", parts: int = 10, smoothing: float = 0.1
 ) -> DataFrame:
@@ -213,56 +282,60 @@ def score_texts(
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"), held.alias("held_out"))
     context = docs.sparkSession.sparkContext
     counted = cut_lineage(_count_words(texts))
-    is_word = ~F.col("word").isin(bytearray(b""), bytearray(END), *map(bytearray, SPACES))
-    marks = {bytes(r["word"]): r["n"] for r in counted.where(~is_word).collect()}
+    is_word = F.col("word") != bytearray(END)
+    ends = counted.where(~is_word).agg(F.sum("n")).first()[0] or 0
     counted = counted.where(is_word)
     sums = counted.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("kinds")).first()
-    ends = marks.get(END, 0)
     n_train, kinds = (sums["n"] or 0) + ends, sums["kinds"] + (ends > 0)
+    top = counted.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    places = {w: i for i, w in enumerate(top["word"].to_pylist())}
+    frequent, rare_runs = _split_runs(_score_runs(_count_runs(texts)))
+    shared = context.broadcast((places, top["n"].to_numpy(), *frequent))
 
-    empty = counted.sparkSession.createDataFrame([(bytearray(b""), marks.get(b"", 0))], "word binary, n long")
-    tree = context.broadcast(_learn(counted.unionAll(empty)))
-
-    def log_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            logs = tree.value.log10_words(batch["word"].to_pylist())
-            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(logs)], names=["word", "n", "log"])
-
-    lexicon = cut_lineage(counted.mapInArrow(log_words, "word binary, n long, log double"))
-    top = lexicon.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
-    places = {w: i for i, w in enumerate(top["word"].to_pylist())}
-    columns = [top["n"].to_numpy(), top["log"].to_numpy()]
-    gaps = sum(marks.get(c, 0) for c in SPACES) + ends
-    gap_logs = {c: float(np.log10((marks.get(c, 0) + 0.5) / (gaps + 0.5 * 7))) for c in (*SPACES, END)}
-    shared = context.broadcast((places, *columns, gap_logs, float(tree.value.log10_words([b""])[0])))
+            keys = run_keys(batch["run"].to_numpy())
+            yield pa.RecordBatch.from_arrays([keys, batch["log"]], names=["word", "word_log"])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, counts, logs, gap_logs, empty_log = shared.value
-        # The last place stands for words that are not in the table.
-        counts, logs = np.append(counts, 0), np.append(logs, 0.0)
+        places, counts, known, logs = shared.value
+        # The last place stands for words and runs that are not in the tables.
+        counts, known, logs = np.append(counts, 0), np.append(known, -1), np.append(logs, 0.0)
         base = np.append(np.log10(counts[:-1] + smoothing), 0.0)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
+                data = [_encoded(text) for text in part["text"]]
                 rows, rare, sums = [], [], []
-                for i, text in enumerate(part["text"]):
-                    data = text.as_py().encode("utf-8", "surrogatepass").lower()
-                    words = data.split()
+                for i, words in enumerate(map(bytes.split, data)):
                     at = np.fromiter(map(places.get, words, repeat(len(places))), dtype=np.int64, count=len(words))
-                    others = [words[j] for j in np.flatnonzero(at == len(places))] or [None]
-                    spaces = {c: data.count(c) for c in SPACES}
-                    log = float(logs[at].sum()) + sum(gap_logs[c] * n for c, n in spaces.items()) + gap_logs[END]
-                    log += empty_log * (sum(spaces.values()) + 1 - len(words))
-                    whole = (len(words) + 1, int((counts[at] > 0).sum()), float(base[at].sum()), log, len(data))
-                    # The sums of a text travel with the first of its rare words.
+                    others = [words[j] for j in np.flatnonzero(at == len(places))]
                     rows += [i] * len(others)
                     rare += others
-                    sums += [whole, *[(0, 0, 0.0, 0.0, 0)] * (len(others) - 1)]
-                n_tokens, n_known, base_sum, log_sum, size = zip(*sums, strict=True) if sums else [()] * 5
-                taken = [part[c].take(pa.array(rows, pa.int64())) for c in ("row", "id", "held_out")]
-                integers = [pa.array(x, pa.int64()) for x in (n_tokens, n_known, size)]
-                doubles = [pa.array(x, pa.float64()) for x in (base_sum, log_sum)]
-                yield pa.RecordBatch.from_arrays([*taken, pa.array(rare, pa.binary()), *integers, *doubles], names=names)
+                    sums.append((len(words) + 1, int((counts[at] > 0).sum()), float(base[at].sum())))
+                runs, owner = byte_runs(data)
+                order = np.argsort(runs)
+                runs, owner = runs[order], owner[order]
+                at = np.searchsorted(known[:-1], runs)
+                at[known[at] != runs] = len(known) - 1
+                log = np.bincount(owner, logs[at], len(data))
+                others = at == len(known) - 1
+                # Each text has one row with its sums, and one for each rare word and run.
+                n = len(rows) + int(others.sum())
+                taken = pa.array(np.concatenate((np.arange(len(data)), np.array(rows, np.int64), owner[others])))
+                zeros = np.zeros(n, np.int64)
+                n_tokens, n_known, base_sum = zip(*sums, strict=True) if sums else [()] * 3
+                no_word = pa.nulls(len(data), pa.binary())
+                numbers = (n_tokens, n_known, [len(d) for d in data])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *(part[c].take(taken) for c in ("row", "id", "held_out")),
+                        pa.concat_arrays([no_word, pa.array(rare, pa.binary()), run_keys(runs[others])]),
+                        *(pa.array(np.concatenate((np.array(x, np.int64), zeros))) for x in numbers),
+                        *(pa.array(np.concatenate((np.array(x, float), zeros))) for x in (base_sum, log)),
+                    ],
+                    names=names,
+                )
 
     names = ["row", "id", "held_out", "word", "n_tokens", "n_known", "size", "base", "log"]
     kind = texts.schema["id"].dataType.simpleString()
@@ -272,9 +345,11 @@ def score_texts(
         f"row long, id {kind}, held_out boolean, word binary, n_tokens long, n_known long, size long,"
         " base double, log double",
     )
-    rare = lexicon.select("word", F.col("n").alias("word_n"), F.col("log").alias("word_log"))
+    rare = counted.select("word", F.col("n").alias("word_n"), F.lit(0.0).alias("word_log"))
+    runs = rare_runs.mapInArrow(keyed, "word binary, word_log double")
+    rare = rare.unionAll(runs.select("word", F.lit(None).cast("long"), "word_log"))
     found = found.join(rare, "word", "left")
-    word_base = F.when(F.col("word").isNotNull(), F.log10(F.coalesce("word_n", F.lit(0)) + smoothing)).otherwise(0.0)
+    word_base = F.coalesce(F.log10(F.col("word_n") + smoothing), F.lit(0.0))
     scored = found.groupBy("row", "id", "held_out").agg(
         F.sum("n_tokens").alias("n_tokens"),
         (F.sum("n_known") + F.count_if(F.col("word_n") > 0) + int(ends > 0)).alias("n_known"),

@@ -219,12 +219,32 @@ def test_word_model_and_byte_model(spark):
     assert context_tree.score_texts(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_byte_model_reads_across_words(spark):
+    texts = {i: " ".join(["ka lo", "mi ne", "pu ra"][j] for j in random.Random(i).choices(range(3), k=30)) for i in range(40)}
+    texts |= {100: "ka lo mi ne pu ra", 101: "lo ka ne mi ra pu"}
+    score = {r["doc_id"]: r["score"] for r in context_tree.score_texts(documents(spark, texts), parts=10**9).collect()}
+    assert score[100] > score[101] + 3  # the same words, in an order that the texts seldom have
+
+
+def test_table_of_frequent_runs_does_not_change_scores(spark, monkeypatch):
+    docs = documents(spark, {i: " ".join(prose(i, 40)) for i in range(30)})
+    whole = {r["doc_id"]: r["score"] for r in context_tree.score_texts(docs).collect()}
+    monkeypatch.setattr(context_tree, "FREQUENT_RUNS", 50)
+    monkeypatch.setattr(context_tree, "FREQUENT_WORDS", 5)
+    assert {r["doc_id"]: r["score"] for r in context_tree.score_texts(docs).collect()} == pytest.approx(whole)
+
+
 def test_next_byte_probabilities_add_up_to_one():
-    runs, _ = context_tree.byte_runs([w.encode() for w in VOCABULARY])
     import numpy as np
 
-    distinct, counts = np.unique(runs, return_counts=True)
-    tree = context_tree.ContextTree(distinct, counts.astype(float), np.full(len(distinct), context_tree.DEPTH))
-    for before in (b"      ", b"    ka", b"zzzzzz"):
-        context = int.from_bytes(before, "big") << 8
-        assert (10 ** tree._mixed(np.arange(256) + context)).sum() == pytest.approx(1)
+    trained, _ = context_tree.byte_runs([w.encode() for w in VOCABULARY])
+    contexts = [b"      ", b"    ka", b"zzzzzz", context_tree.EDGE * 6]
+    asked = np.concatenate([np.arange(256) + (int.from_bytes(c[::-1], "big") << 8) for c in contexts])
+    runs, at = np.unique(np.concatenate((trained, asked)), return_inverse=True)
+    n = np.bincount(at[: len(trained)], minlength=len(runs))
+    counts = context_tree.Counts(runs, n, np.zeros((8, len(runs))))
+    levels, short = context_tree.weigh(counts, range(context_tree.DEPTH, context_tree.SHARED_DEPTH - 1, -1))
+    upper, _ = context_tree.weigh(short, range(context_tree.SHARED_DEPTH - 1, -1, -1))
+    place = np.searchsorted(short.runs, runs >> 40 << 8 | runs & 255)
+    logs = context_tree.log10_runs(runs, levels, upper, place)[at[len(trained) :]]
+    assert (10 ** logs.reshape(-1, 256)).sum(axis=1) == pytest.approx(1)
