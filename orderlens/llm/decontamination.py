@@ -28,9 +28,9 @@ from orderlens.llm.columns import table, text_or_empty
 
 #: Word positions that each mask shows.
 MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 6, 8, 11), (0, 2, 3, 7, 9, 10), (0, 1, 4, 5, 9, 12), (0, 3, 4, 7, 8, 11))
-#: Words that an overlap must have, or the whole item if it is shorter, and its share of equal words.
+#: Words that an overlap must have, or the whole item if it is shorter, and how many are equal.
 MIN_OVERLAP = 13
-MIN_EQUAL = 0.8
+EQUAL_PERCENT = 80
 #: Items with fewer words than this are no evidence of a leak and are left out.
 SHORTEST_ITEM = 6
 #: Benchmark text in one block.
@@ -103,16 +103,21 @@ class SeedIndex:
         return [(self.keys[item], *overlap) for item, overlap in sorted(best.items())]
 
     def _overlap(self, ids: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int] | None:
-        """The best stretch of the diagonal: equal words count 1, others cost what keeps their share."""
+        """The longest stretch of the diagonal with enough equal words, from its first equal word to its last.
+
+        Replaced words at the edges count for the length that an overlap must have.
+        """
         low, high = max(0, -shift), min(len(item), len(ids) - shift)
         equal = ids[low + shift : high + shift] == item[low:high]
-        gain = np.concatenate(([0.0], np.cumsum(np.where(equal, 1.0, -MIN_EQUAL / (1 - MIN_EQUAL)))))
-        rise = gain - np.minimum.accumulate(gain)
-        end = int(np.argmax(rise))
-        start = int(np.argmin(gain[: end + 1]))
-        if end - start < min(MIN_OVERLAP, len(item)):
+        # A stretch has enough equal words if its gain does not fall from its start to its end.
+        gain = np.concatenate(([0], np.cumsum(np.where(equal, 100 - EQUAL_PERCENT, -EQUAL_PERCENT))))
+        starts = np.searchsorted(-np.minimum.accumulate(gain), -gain)
+        lengths = np.arange(len(gain)) - starts
+        end = int(np.argmax(lengths))
+        if lengths[end] < min(MIN_OVERLAP, len(item)):
             return None
-        return low + shift + start, end - start, int(equal[start:end].sum())
+        same = np.flatnonzero(equal[starts[end] : end]) + int(starts[end])
+        return low + shift + int(same[0]), int(same[-1] - same[0]) + 1, len(same)
 
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple[object, str]]]:

@@ -155,6 +155,17 @@ def test_benchmark_leaks(spark):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [3, 4, 5]
 
 
+@pytest.mark.parametrize("length", [13, 15, 20])
+def test_a_replaced_word_hides_no_benchmark_item(length):
+    item = prose(5, length)
+    index = decontamination.SeedIndex([("q", " ".join(item))])
+    for at in range(length):
+        copy = [*item[:at], "other", *item[at + 1 :]]
+        [(key, first, n_words, n_equal)] = index.find(" ".join(["before"] * 9 + copy + ["after"] * 9))
+        assert (key, n_equal) == ("q", length - 1)
+        assert (first, n_words) == (9 + (at == 0), length - (at in (0, length - 1)))
+
+
 def test_near_duplicates_equal_brute_force(spark):
     texts, key = {}, 0
     for seed in range(12):
