@@ -8,7 +8,8 @@ order, within the band of shifts that the required similarity leaves room for.
 
 Equal texts are grouped first and sketched once. Each text is then compared with one pivot of its
 buckets. What that leaves apart is compared with two new pivots of every bucket, and pair by pair in
-small buckets, until a turn finds no further link. A group is a connected component of links.
+small buckets. The texts of large buckets that are still apart are settled by an exact join on their
+rarest shingles, which finds every similar pair. A group is a connected component of links.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.columns import table
@@ -124,9 +125,9 @@ def _candidates(members: DataFrame, turn: int) -> DataFrame:
 
     Pivots are drawn anew each turn, but alike in all buckets, so that texts with many common
     sketches meet the same few pivots. In the first turn each text is compared with one pivot of
-    its buckets, which joins most of a large group at one comparison a text. Later turns compare
-    what is still apart with two pivots of every bucket; the second one also compares small
-    buckets pair by pair, which settles them.
+    its buckets, which joins most of a large group at one comparison a text. The second turn
+    compares what is still apart with two pivots of every bucket, and small buckets pair by pair,
+    which settles them.
     """
     members = members.withColumn("h", F.xxhash64("id", F.lit(turn)))
     member = F.struct("h", "id", "size", "part")
@@ -137,8 +138,6 @@ def _candidates(members: DataFrame, turn: int) -> DataFrame:
         F.max("part").alias("y"),
         F.count("*").alias("n"),
     )
-    if turn > 1:
-        buckets = buckets.where(F.col("n") > SMALL_BUCKET)
     buckets = buckets.where("x != y").select("key", "n", F.array("low", "high").alias("pivots"))
     met = members.join(buckets, "key")
     pairs = met.select("id", "size", "part", F.explode("pivots").alias("p"))
@@ -153,6 +152,49 @@ def _candidates(members: DataFrame, turn: int) -> DataFrame:
     return pairs.select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")).distinct()
 
 
+def _unsettled_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs (a, b) of the large buckets that can be similar and are not yet in the same part.
+
+    Shingles are put in one order, the rarest first. Two similar texts have so many shingles in
+    common that the first common one is near the start of both.
+    """
+    buckets = members.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y"), F.count("*").alias("n"))
+    buckets = buckets.where((F.col("n") > SMALL_BUCKET) & (F.col("x") != F.col("y"))).select("key")
+    open_texts = members.join(buckets, "key").select("id", "part").distinct()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                found = [text_shingles(t.as_py()) for t in part["text"]]
+                sizes = np.array([len(x) for x in found], dtype=np.int32)
+                at = pa.array(np.repeat(np.arange(len(found)), sizes))
+                flat = pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64))
+                columns = [part["id"].take(at), part["part"].take(at), pa.array(np.repeat(sizes, sizes)), flat]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "part", "size", "shingle"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    found = texts.join(open_texts, "id").select("id", "part", "text")
+    found = cut_lineage(found.mapInArrow(run, f"id {kind}, part {kind}, size int, shingle long"))
+    common = found.groupBy("shingle").agg(F.count("*").alias("n"))
+    order = Window.partitionBy("id").orderBy("n", "shingle")
+    ranked = found.join(common, "shingle").withColumn("place", F.row_number().over(order))
+    # The 1e-9 keeps rounding from cutting a place off.
+    reach = F.col("size") * (1 - SIMILARITY) + 1e-9
+    ranked = cut_lineage(ranked.where((F.col("n") > 1) & (F.col("place") <= F.floor(reach) + 1)).drop("n"))
+    # The smaller text of a pair needs fewer places.
+    short = ranked.where(F.col("place") <= F.floor(reach / (1 + SIMILARITY) + 1e-9) + 1)
+    short = short.select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("id", "part", "size", "place")))
+    pairs = short.join(ranked, "shingle").where(
+        (F.struct("size_a", "id_a") < F.struct("size", "id"))
+        & (F.col("part_a") != F.col("part"))
+        & (F.col("size_a") >= SIMILARITY * F.col("size") - 1e-9)
+    )
+    still = 1 + F.least(F.col("size_a") - F.col("place_a"), F.col("size") - F.col("place"))
+    pairs = pairs.where(still >= (F.col("size_a") + F.col("size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
+    return pairs.select(F.least("id_a", "id").alias("a"), F.greatest("id_a", "id").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The group of each document: `id_col` and group_id, the smallest id in the group.
 
@@ -168,21 +210,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     shared = cut_lineage(sketched.join(several, "key"))
     # Only texts that share a sketch are read again, so no turn moves the others.
     texts = cut_lineage(texts.join(shared.select("id").distinct(), "id", "left_semi"))
-    links, components, turn = None, None, 0
-    while True:
-        parts = shared.withColumn("part", F.col("id"))
-        if components is not None:
-            named = components.withColumnRenamed("node", "id")
-            parts = shared.join(named, "id", "left").withColumn("part", F.coalesce("component", "id"))
-        pairs = cut_lineage(_candidates(parts, turn))
-        if turn and pairs.isEmpty():
-            break
-        found = cut_lineage(_verified(pairs, texts))
-        if turn and found.isEmpty():
-            break
-        links = found if links is None else links.unionAll(found)
-        components = connected_components(links)
-        turn += 1
+    links = cut_lineage(_verified(cut_lineage(_candidates(shared.withColumn("part", F.col("id")), 0)), texts))
+    for turn in (1, 2):
+        named = connected_components(links).withColumnRenamed("node", "id")
+        parts = shared.join(named, "id", "left").withColumn("part", F.coalesce("component", "id"))
+        pairs = cut_lineage(_candidates(parts, turn) if turn == 1 else _unsettled_pairs(parts, texts))
+        links = links.unionAll(cut_lineage(_verified(pairs, texts)))
+    components = connected_components(links)
 
     groups = first.join(components.withColumnRenamed("node", "first"), "first", "left")
     groups = groups.select("digest", F.coalesce("component", "first").alias("group_id"))

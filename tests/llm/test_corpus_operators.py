@@ -195,6 +195,20 @@ def test_near_duplicates_equal_brute_force(spark):
     assert order_minhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_pairs_inside_a_large_family_are_found(spark):
+    """All texts share sketches, but only those with one new word each, at neighbouring places, are similar."""
+    changes, places = [], range(5, 53, 4)
+    for family in range(3):
+        changes += [(family, [at]) for place in places for at in (place, place + 1)]
+    similar = len(changes)
+    changes += [(family, [x, y]) for family in range(3) for x in places for y in places if x < y]
+    texts = {}
+    for i, (family, changed) in enumerate(changes):
+        texts[i] = " ".join(f"new{i}" if at in changed else w for at, w in enumerate(prose(300 + family, 60)))
+    groups = {r["doc_id"]: r["group_id"] for r in order_minhash.near_duplicate_groups(documents(spark, texts)).collect()}
+    assert groups == {i: i - i % 2 if i < similar else i for i in texts}
+
+
 def test_repeated_passages(spark):
     shared, changed = prose(50, 80), prose(50, 80)
     changed[20], changed[45] = "zzz", "yyy"
