@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from orderlens.functions import sqltext as Q
 from orderlens.functions.text import name_key, parse_date, trim_space
 from orderlens.operators import cleaning as C
-from orderlens.plans import quality, reports
+from orderlens.plans import mart, quality, reports
 from orderlens.plans.sales import _kpis
 from orderlens.sources.folders import work_folder
-from orderlens.sources.model import MODEL_TABLES, SCHEMAS, Model, read_table
+from orderlens.sources.model import MODEL_TABLES, SCHEMAS, Model, ModelFolder, read_table
 
 ORDER_COLS = [f.name for f in SCHEMAS["shop_orders"].fields]
 STATUS_COLS = [f.name for f in SCHEMAS["order_status"].fields]
@@ -407,7 +407,8 @@ def run_daily_refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
     Writes a complete model under ``out/model`` (readable by :class:`Model`), the feeds'
     cleaned rows and rejects under ``out/ingest``, the checks of the merged model under
     ``out/checks``, the monthly KPIs under ``out/monthly_kpis``, the date table under
-    ``out/date_dim`` and every report table under ``out/reports``.  Each intermediate
+    ``out/date_dim``, the wide order table under ``out/order_mart`` and every report table,
+    computed from it, under ``out/reports``.  Each intermediate
     result is written and read back before the next step uses it, which cuts the lineage
     (a lost executor recomputes one step, not the day) and lets a rerun replace every
     output whole.  Returns the row count of every written table.
@@ -441,7 +442,10 @@ def run_daily_refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
     refresh_month_kpis(kpis, stored_orders, orders_in, orders)
     quality.write_date_dim(spark, model, os.path.join(out, "date_dim"))
     report_tables = reports.EDA | reports.ADHOC
-    reports.write_report(spark, model, os.path.join(out, "reports"), report_tables)
+    order_mart = os.path.join(out, "order_mart")
+    mart.write_order_mart(spark, model, order_mart)
+    with_mart = ModelFolder(model, order_mart)
+    reports.write_report(spark, with_mart, os.path.join(out, "reports"), report_tables)
 
     written = {f"model/{t}": path(t) for t in MODEL_TABLES}
     written |= {"ingest/orders": os.path.join(ingest, "orders", "orders"),
@@ -450,7 +454,7 @@ def run_daily_refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
                 "ingest/status_quarantine": os.path.join(ingest, "status", "quarantine"),
                 "ingest/customers": os.path.join(ingest, "customers", "customers"),
                 "checks": os.path.join(out, "checks"),
-                "monthly_kpis": kpis, "date_dim": os.path.join(out, "date_dim")}
+                "order_mart": order_mart, "monthly_kpis": kpis, "date_dim": os.path.join(out, "date_dim")}
     written |= {f"reports/{name}": os.path.join(out, "reports", name) for name in report_tables}
     parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("table_name"), "rows") for name, p in written.items()]

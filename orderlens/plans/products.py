@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import measures as M
@@ -453,3 +453,54 @@ c AS (SELECT CAST(date_trunc('month', o.order_ts) AS DATE) AS order_month_start,
 SELECT *, {Q.pct('refunds', 'orders')} AS refund_rate FROM c
 WHERE orders >= 20 AND CAST(refunds AS HUGEINT) * 100 >= CAST(orders AS HUGEINT) * 15
 """
+
+
+# -- revenue_bridge ------------------------------------------------------------------------
+
+def revenue_bridge(spark: SparkSession, root: str, base: int = 2023, year: int = 2024) -> DataFrame:
+    """Each product's revenue change between two years, split into demand, product mix and price.
+
+    Demand is what would have changed had all products' orders grown alike; the mix is what the
+    product's own share of the orders added; the price is the rest. A product that is new in
+    ``year`` counts as mix. The effects are exact fractions, rounded once.
+    """
+    orders = Model(spark, root).dated("product_id", "usd_price", years=(base, year))
+    old, new = F.col("order_year") == base, F.col("order_year") == year
+    cents = (F.col("usd_price") * 100).cast(M.INT)
+    per_product = orders.groupBy("product_id").agg(
+        F.count_if(old).cast(M.INT).alias("q0"), F.count_if(new).cast(M.INT).alias("q1"),
+        F.coalesce(F.sum(F.when(old, cents)), F.lit(0)).cast(M.INT).alias("r0"),
+        F.coalesce(F.sum(F.when(new, cents)), F.lit(0)).cast(M.INT).alias("r1"))
+    everything = Window.partitionBy()
+    n = per_product.withColumns({"n0": F.sum("q0").over(everything).cast(M.INT),
+                                 "n1": F.sum("q1").over(everything).cast(M.INT)})
+    q0, q1, r0, r1, n0, n1 = (F.col(c) for c in ("q0", "q1", "r0", "r1", "n0", "n1"))
+
+    def effect(top: Column, bottom: Column, if_new: Column) -> Column:
+        return F.when(q0 > 0, M.half_up_div(top, bottom)).otherwise(if_new).cast("double") / 100
+
+    return n.select("product_id", M.money(r0 / 100).alias("base_revenue"), M.money(r1 / 100).alias("revenue"),
+                    effect(r0 * (n1 - n0), n0, F.lit(0)).alias("volume_effect"),
+                    effect(r0 * (q1 * n0 - q0 * n1), q0 * n0, r1).alias("mix_effect"),
+                    effect(r1 * q0 - q1 * r0, q0, F.lit(0)).alias("price_effect"))
+
+
+def _bridge_effect(top: str, bottom: str, if_new: str) -> str:
+    """An effect in SQL; ``top`` and ``bottom`` are in whole cents and orders."""
+    return f"CAST(CASE WHEN q0 > 0 THEN {Q.half_up(top, bottom)} ELSE {if_new} END AS DOUBLE) / 100"
+
+
+REVENUE_BRIDGE_SQL = f"""
+WITH {Q.ORDERS_ONCE},
+p AS (SELECT product_id, CAST(count(*) FILTER (year(order_ts) = 2023) AS HUGEINT) AS q0,
+             CAST(count(*) FILTER (year(order_ts) = 2024) AS HUGEINT) AS q1,
+             CAST(coalesce(sum(usd_price) FILTER (year(order_ts) = 2023), 0) * 100 AS HUGEINT) AS r0,
+             CAST(coalesce(sum(usd_price) FILTER (year(order_ts) = 2024), 0) * 100 AS HUGEINT) AS r1
+      FROM so WHERE year(order_ts) IN (2023, 2024) GROUP BY 1),
+n AS (SELECT *, CAST(sum(q0) OVER () AS HUGEINT) AS n0, CAST(sum(q1) OVER () AS HUGEINT) AS n1 FROM p)
+SELECT product_id, {Q.money('r0 * 0.01')} AS base_revenue, {Q.money('r1 * 0.01')} AS revenue,
+       {_bridge_effect('r0 * (n1 - n0)', 'n0', '0')} AS volume_effect,
+       {_bridge_effect('r0 * (q1 * n0 - q0 * n1)', 'q0 * n0', 'r1')} AS mix_effect,
+       {_bridge_effect('r1 * q0 - q1 * r0', 'q0', '0')} AS price_effect
+FROM n
+"""

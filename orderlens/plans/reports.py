@@ -2,7 +2,7 @@
 
 ``write_report`` runs every analysis of a set over the model under ``root`` and writes each
 result as its own Parquet table under ``out/<analysis>``, replacing what an earlier run
-wrote.  The analyses share their scans and exchanges only through Spark's own reuse; each
+wrote.  All analyses read orders that were reduced to one row each beforehand.  Each
 result is small (one row per period, product, region or country), so writing them is
 cheap next to computing them.
 """
@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.plans import customers, products, regions, sales
+from orderlens.plans.mart import write_orders_once
 from orderlens.sources.folders import work_folder
+from orderlens.sources.model import ModelFolder
 
 Analysis = Callable[[SparkSession, str], DataFrame]
 
@@ -71,7 +73,15 @@ def _index(results: dict[str, DataFrame]) -> DataFrame:
 
 def write_report(spark: SparkSession, root: str, out: str,
                  analyses: dict[str, Analysis]) -> DataFrame:
-    """Write each analysis to ``out/<name>``; returns the row count of every written table."""
+    """Write each analysis to ``out/<name>``; returns the row count of every written table.
+
+    Repeated orders are removed once, into a table of the run's own, unless ``root`` already names
+    such a table.
+    """
+    if not isinstance(root, ModelFolder):
+        once = work_folder(spark, "orders-once")
+        write_orders_once(spark, root, once)
+        root = ModelFolder(root, once)
     for name, analysis in analyses.items():
         analysis(spark, root).write.mode("overwrite").parquet(os.path.join(out, name))
     return _index({name: spark.read.parquet(os.path.join(out, name)) for name in analyses})

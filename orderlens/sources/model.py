@@ -54,6 +54,21 @@ MODEL_TABLES = ("shop_orders", "shop_customers", "order_status",
                 "geo_lookup", "country_lookup", "product_lookup")
 
 
+class ModelFolder(str):
+    """A model folder whose orders are also stored once each, by order month.
+
+    ``orders`` names that table. The analyses take a ``ModelFolder`` in place of a folder name and
+    then neither shuffle orders to remove repeats nor read the months that they don't ask for.
+    """
+
+    orders: str
+
+    def __new__(cls, root: str, orders: str) -> ModelFolder:
+        folder = super().__new__(cls, root)
+        folder.orders = orders
+        return folder
+
+
 class SchemaMismatch(ValueError):
     """A stored table does not have the documented columns and types."""
 
@@ -96,12 +111,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(expected).parquet(path)
 
 
-def year_range(*years: int) -> Column:
+def year_range(*years: int, day: str = "order_ts") -> Column:
     """Orders dated in the given calendar years, as date ranges that reach the Parquet scan."""
     cond = None
     for y in years:
-        part = (F.col("order_ts") >= F.lit(dt.date(y, 1, 1))) & \
-               (F.col("order_ts") < F.lit(dt.date(y + 1, 1, 1)))
+        part = (F.col(day) >= F.lit(dt.date(y, 1, 1))) & \
+               (F.col(day) < F.lit(dt.date(y + 1, 1, 1)))
         cond = part if cond is None else cond | part
     return cond
 
@@ -134,14 +149,22 @@ class Model:
         that one shuffle serves the (hash-based) distinct and every later join on order_id.
         """
         wanted = ["order_id"] + [c for c in cols if c != "order_id"]
-        df = self.table("shop_orders")
+        once = isinstance(self.root, ModelFolder)
+        df = self._orders_by_month() if once else self.table("shop_orders")
         if where is not None:
             df = df.where(where)
-        return df.select(*wanted).repartition("order_id").distinct()
+        df = df.select(*wanted)
+        return df if once else df.repartition("order_id").distinct()
+
+    def _orders_by_month(self) -> DataFrame:
+        schema = T.StructType([*SCHEMAS["shop_orders"].fields, T.StructField("order_month_start", D)])
+        return self.spark.read.schema(schema).parquet(self.root.orders)
 
     def dated(self, *cols: str, years: tuple[int, ...] = ()) -> DataFrame:
         """Orders with an order day (optionally only in ``years``) and their order_year."""
         cond = year_range(*years) if years else F.col("order_ts").isNotNull()
+        if years and isinstance(self.root, ModelFolder):  # leaves out the other months' folders
+            cond &= year_range(*years, day="order_month_start")
         needed = set(cols) | {"order_ts"}
         df = self.orders(*sorted(needed), where=cond)
         return df.withColumn("order_year", F.year("order_ts"))

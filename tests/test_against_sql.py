@@ -14,7 +14,8 @@ import pytest
 from sqlcompare import assert_same_rows
 
 MODULES = ("orderlens.plans.sales", "orderlens.plans.products", "orderlens.plans.customers",
-           "orderlens.plans.regions", "orderlens.plans.quality", "orderlens.plans.feeds")
+           "orderlens.plans.regions", "orderlens.plans.quality", "orderlens.plans.feeds",
+           "orderlens.plans.mart", "orderlens.plans.lifecycle", "orderlens.plans.reconciliation")
 
 
 def _pairs():
