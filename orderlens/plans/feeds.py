@@ -29,7 +29,7 @@ from orderlens.functions.text import name_key, parse_date, trim_space
 from orderlens.operators import cleaning as C
 from orderlens.plans import mart, quality, reports
 from orderlens.plans.sales import _kpis
-from orderlens.sources.folders import work_folder
+from orderlens.sources.folders import complete_parts, work_folder
 from orderlens.sources.model import MODEL_TABLES, SCHEMAS, Model, ModelFolder, read_table
 
 ORDER_COLS = [f.name for f in SCHEMAS["shop_orders"].fields]
@@ -248,9 +248,47 @@ def merged_orders(m: Model, incoming: DataFrame) -> DataFrame:
     return upsert(m.orders(*ORDER_COLS), incoming, "order_id", ORDER_COLS)
 
 
+def apply_order_feed(m: Model, out: str) -> bool:
+    """Merge the order feed's new load batches into the orders table under ``out``.
+
+    Each merge writes a new version of the table to ``out/orders/<version>`` and then the load batches
+    that it holds to ``out/batches/<version>``. Only that second write makes the version count. So a
+    merge that was stopped part way is repeated, while a batch that is sent again, even over newer
+    orders, is not applied twice. The first version starts from the model's stored orders. Returns
+    False, and writes nothing, if the feed has no new batch.
+    """
+    spark = m.spark
+    feed = m.table("landing_orders")
+    version = max(complete_parts(spark, f"{out}/batches"), default=-1)
+    batches = feed.select("batch_id").distinct()
+    stored = m.orders(*ORDER_COLS)
+    if version >= 0:
+        stored = read_merged_orders(spark, out)
+        applied = spark.read.parquet(f"{out}/batches/{version}")
+        new = batches.join(applied, "batch_id", "left_anti")
+        if new.isEmpty():
+            return False
+        feed, batches = feed.join(new, "batch_id", "left_semi"), applied.unionByName(new)
+    incoming = latest_orders(check_orders(feed, m.table("product_lookup")))
+    incoming.select(*ORDER_COLS).write.mode("overwrite").parquet(f"{out}/incoming/{version + 1}")
+    incoming = spark.read.parquet(f"{out}/incoming/{version + 1}")
+    merged = upsert(stored, incoming, "order_id", ORDER_COLS)
+    merged.write.mode("overwrite").parquet(f"{out}/orders/{version + 1}")
+    batches.coalesce(1).write.mode("overwrite").parquet(f"{out}/batches/{version + 1}")
+    return True
+
+
+def read_merged_orders(spark: SparkSession, out: str) -> DataFrame:
+    """The latest version of the orders table that ``apply_order_feed`` completed."""
+    version = complete_parts(spark, f"{out}/batches")[-1]
+    return spark.read.schema(SCHEMAS["shop_orders"]).parquet(f"{out}/orders/{version}")
+
+
 def merge_orders(spark: SparkSession, root: str) -> DataFrame:
     """The orders table after the feed: each order in its feed version if sent, else stored."""
-    return merged_orders(Model(spark, root), ingest_landing_orders(spark, root))
+    out = work_folder(spark, "merged-orders")
+    apply_order_feed(Model(spark, root), out)
+    return read_merged_orders(spark, out)
 
 
 _ORDERS_MERGED_SQL = f"""

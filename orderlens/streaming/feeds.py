@@ -13,14 +13,9 @@ ran but did not commit runs again and overwrites its own output.  Nothing is los
 is written twice.  The current table is the latest version per key over ``versions``, so an
 older state that arrives after a newer one never replaces it, and late orders are kept.
 
-Orders and revenue per order day come in two forms.  ``start_daily_sales_stream`` keeps
-each order's latest version in streaming state and writes only the day deltas of orders
-whose version changed, so a micro-batch costs what the batch holds; it is the form for a
-long-running feed.  The order stream's ``daily`` option instead recomputes the days a
-micro-batch touches from the version log and overwrites those day partitions (a day left
-without orders is written with zero orders and dropped when read); it needs no Python
-workers but re-reads the log in every micro-batch.  Either way a correction moves an
-order between days instead of counting it twice.
+With ``daily``, the order stream also recomputes the days that a micro-batch touches from the version
+log and overwrites those day partitions (a day left without orders is written with zero orders and
+dropped when read).  :mod:`orderlens.streaming.totals` keeps such totals without reading the log.
 """
 
 from __future__ import annotations
@@ -190,105 +185,3 @@ def catch_up_status(spark: SparkSession, source: str, out: str,
     """Process every status file that has arrived under ``source`` since the last run."""
     start_status_stream(spark, source, out,
                         max_files_per_trigger=max_files_per_trigger).awaitTermination()
-
-
-# -- daily totals from per-order state -------------------------------------------------------
-
-# Fields that order two versions of an order, in comparison order (as in the batch ingest).
-_VERSION_FIELDS = ["ingested_at", "batch_id", "customer_id", "order_ts", "product_id",
-                   "product_name", "usd_price", "order_channel"]
-_STATE_SCHEMA = ("ingested_at timestamp_ntz, batch_id bigint, customer_id string, "
-                 "order_ts date, product_id string, product_name string, "
-                 "usd_price decimal(12,2), order_channel string")
-_DELTA_SCHEMA = "order_day date, orders bigint, revenue decimal(22,2)"
-
-
-def _make_day_deltas(fields: list[str]):
-    """The per-order state function, built here so that it ships to executors by value."""
-    day_at, price_at = fields.index("order_ts"), fields.index("usd_price")
-
-    def present(value) -> bool:
-        return value is not None and value == value
-
-    def rank(version: tuple) -> tuple:
-        # Field by field, a missing value below any present one (as in the batch ingest).
-        return tuple((present(v), v if present(v) else 0) for v in version)
-
-    def clean(value):
-        if not present(value):
-            return None
-        return value.to_pydatetime() if hasattr(value, "to_pydatetime") else value
-
-    def day_deltas(key, batches, state):
-        import datetime as dt
-
-        import pandas as pd
-
-        previous = tuple(state.get) if state.exists else None
-        best = previous
-        for frame in batches:
-            for row in frame[fields].itertuples(index=False, name=None):
-                version = tuple(clean(v) for v in row)
-                if best is None or rank(version) > rank(best):
-                    best = version
-        rows = []
-        if best is not None and best != previous:
-            if previous is not None and previous[day_at] is not None:
-                rows.append((previous[day_at], -1, -(previous[price_at] or 0)))
-            if best[day_at] is not None:
-                rows.append((best[day_at], 1, best[price_at] or 0))
-            state.update(best)
-        out = pd.DataFrame(rows, columns=["order_day", "orders", "revenue"])
-        if len(out):
-            out["order_day"] = [d if isinstance(d, dt.date) and not isinstance(d, dt.datetime)
-                                else d.date() for d in out["order_day"]]
-        yield out
-
-    return day_deltas
-
-
-def _delta_sink(out: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        per_day = batch.groupBy("order_day").agg(
-            F.sum("orders").alias("orders"), F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
-        _write_batch(per_day, out, "day_deltas", batch_id)
-    return handle
-
-
-def start_daily_sales_stream(spark: SparkSession, source: str, product_lookup: DataFrame,
-                             out: str, max_files_per_trigger: int | None = None,
-                             available_now: bool = True) -> StreamingQuery:
-    """Orders and revenue per order day, kept from per-order streaming state.
-
-    Each valid row meets its order's latest version in the state store; only when the
-    latest version changes does the order move: minus one order and its old price on the
-    old day, plus one and the new price on the new day.  A micro-batch writes its per-day
-    deltas to ``day_deltas/stream_batch=<id>`` (replacing them on a replay, while the state
-    store rolls back to the batch before), so the work per micro-batch follows the batch,
-    not the history.  No watermark: late orders, however old, count on their own day.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    reader = spark.readStream.schema(SCHEMAS["landing_orders"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    valid = feeds.check_orders(reader.parquet(source), product_lookup).where(
-        F.col("reason").isNull()).select(*feeds.INGESTED_ORDER_COLS)
-    deltas = valid.groupBy("order_id").applyInPandasWithState(
-        _make_day_deltas(list(_VERSION_FIELDS)), _DELTA_SCHEMA, _STATE_SCHEMA, "update",
-        GroupStateTimeout.NoTimeout)
-    writer = (deltas.writeStream.foreachBatch(_delta_sink(out)).outputMode("update")
-              .option("checkpointLocation", os.path.join(out, "_checkpoint")))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def daily_sales_from_state(spark: SparkSession, out: str) -> DataFrame:
-    """Orders and revenue per order day: the sum of every micro-batch's day deltas."""
-    try:
-        deltas = spark.read.parquet(os.path.join(out, "day_deltas"))
-    except AnalysisException:
-        return spark.createDataFrame([], _DELTA_SCHEMA)
-    totals = deltas.groupBy("order_day").agg(
-        F.sum("orders").alias("orders"), F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
-    return totals.where(F.col("orders") > 0).select("order_day", "orders", "revenue")

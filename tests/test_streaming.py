@@ -91,31 +91,3 @@ def test_status_stream_never_lets_an_older_state_win(spark, tmp_path):
     assert current["ord_a"].refund_ts == dt.date(2025, 12, 8)
     reasons = sorted(r.reason for r in spark.read.parquet(os.path.join(out, "quarantine")).collect())
     assert reasons == ["missing is_refunded", "missing order_id"]
-
-
-def test_daily_totals_from_order_state_survive_restarts_and_replays(spark, tmp_path):
-    source, out = str(tmp_path / "arrivals"), str(tmp_path / "out")
-    lookup = _lookup(spark)
-
-    def catch_up():
-        S.start_daily_sales_stream(spark, source, lookup, out).awaitTermination()
-
-    for rows in BATCHES:
-        spark.createDataFrame(rows, ORDER_SCHEMA).coalesce(1).write.mode("append").parquet(source)
-        catch_up()
-    expected = {dt.date(2025, 12, 2): (1, decimal.Decimal("5.00")),
-                dt.date(2025, 12, 3): (1, decimal.Decimal("20.00")),
-                dt.date(2025, 10, 1): (1, decimal.Decimal("7.00"))}
-
-    def totals():
-        return {r.order_day: (r.orders, r.revenue)
-                for r in S.daily_sales_from_state(spark, out).collect()}
-
-    assert totals() == expected
-    commits = os.path.join(out, "_checkpoint", "commits")
-    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
-    for name in (str(last), f".{last}.crc"):
-        if os.path.exists(os.path.join(commits, name)):
-            os.remove(os.path.join(commits, name))
-    catch_up()
-    assert totals() == expected
