@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.columns import text_or_empty
-from orderlens.llm.graph import cut_lineage
+from orderlens.llm.stored import stored
 
 
 def distinct_texts(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -16,6 +16,6 @@ def distinct_texts(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFra
     """
     rows = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     rows = rows.withColumn("digest", F.unhex(F.md5("text")))
-    first = cut_lineage(rows.groupBy("digest").agg(F.min("id").alias("first")))
+    first = stored(rows.groupBy("digest").agg(F.min("id").alias("first")))
     texts = rows.select("id", "text").join(first.select(F.col("first").alias("id")), "id", "left_semi")
     return rows, first, texts

@@ -113,7 +113,8 @@ def _cutoff(scored: DataFrame, wanted: int, rows: int) -> tuple[int, object]:
             break
         (low, high), above, inside = sketch, counts[0], counts[1] - counts[0]
     bracket = scored if low is None else scored.where(F.col("score").between(low, high))
-    last = bracket.orderBy(F.desc("score"), F.asc_nulls_first("id")).offset(wanted - above - 1).limit(1).first()
+    place = F.row_number().over(Window.orderBy(F.desc("score"), F.asc_nulls_first("id")))
+    last = bracket.withColumn("place", place).where(F.col("place") == wanted - above).first()
     return last["score"], last["id"]
 
 
