@@ -29,7 +29,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions import measures as M
 from orderlens.plans import feeds
-from orderlens.sources.folders import work_folder
 from orderlens.sources.model import SCHEMAS
 
 BATCH_COL = "stream_batch"
