@@ -1,29 +1,38 @@
 """Document quality rules: simple counts, and how far a document's histograms are from its language.
 
 Running prose of one language spreads its characters over letters, digits, marks and symbols in
-much the same way from text to text, and a few common words make up a steady share of it. Tables,
+much the same way from text to text, and its common words make up a steady share of it. Tables,
 shouted text, word lists and symbol noise do not. Two histograms of each document, one of character
 classes and one of common words, are compared with the references of its language by the
-Jensen-Shannon distance (0: the same, 1: nothing shared). Everything is a column expression on one
-row, so the rules add no shuffle, and a document's verdict never depends on other documents.
+Jensen-Shannon distance (0: the same, 1: nothing shared).
+
+The references are learnt from the documents themselves. The share of a character class is the
+median over the language's documents. For words, texts are dealt into a few parts by a hash of the
+text, and a count is the median of the parts, so a text with very many copies, all of which lie in
+one part, does not shape its language. Only counts are shuffled, never texts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.columns import SPACE, let, table, text_or_empty, words
+from orderlens.llm.stored import sent_whole, stored
 
-#: Shares of lower-case and caseless letters, capitals, digits, marks and symbols in prose.
+#: Shares of lower-case and caseless letters, capitals, digits, marks and symbols in prose of any language.
 CHARACTER_SHARES = (0.94, 0.03, 0.005, 0.0245, 0.0005)
-#: Very common words of each language and the share of running text that each makes up.
-COMMON_WORDS = {
-    "en": {"the": 0.05, "of": 0.03, "and": 0.028, "to": 0.024, "a": 0.022, "in": 0.02, "is": 0.01, "that": 0.01},
-    "de": {"der": 0.035, "die": 0.033, "und": 0.028, "in": 0.017, "den": 0.012, "von": 0.01, "zu": 0.01, "das": 0.01},
-    "fr": {"de": 0.045, "la": 0.03, "le": 0.022, "et": 0.022, "les": 0.02, "des": 0.016, "en": 0.013, "un": 0.01},
-    "es": {"de": 0.05, "la": 0.035, "que": 0.028, "el": 0.025, "en": 0.024, "y": 0.024, "los": 0.015, "se": 0.012},
-}
+#: Common words in the reference of a language.
+COMMON_WORDS = 100
+#: Places of the table that words are looked up in by their hash. Of words with the same place, only the
+#: most frequent is in the reference.
+PLACES = 4096
+#: Parts that texts are dealt into; a language needs text in more than half of them for a reference.
+PARTS = 5
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
 
 
 def js_distance(left: Column, right: Column) -> Column:
@@ -33,7 +42,7 @@ def js_distance(left: Column, right: Column) -> Column:
         return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
 
     terms = F.zip_with(left, right, lambda p, q: (part(p, q) + part(q, p)) / 2)
-    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)))
+    return F.sqrt(F.greatest(_total(terms), F.lit(0.0)))
 
 
 def _only(text: Column, characters: str) -> Column:
@@ -65,28 +74,118 @@ def _repeated_words(all_words: Column) -> Column:
     return F.when(n >= 3, covered).otherwise(0)
 
 
-def _word_distance(all_words: Column, lang: Column) -> Column:
-    """Distance from the language's common words; the nearest language where `lang` has no reference."""
-    references = F.array(
-        *(
-            F.struct(
-                F.lit(code).alias("lang"),
-                F.array(*map(F.lit, shares)).alias("words"),
-                F.array(*map(F.lit, [*shares.values(), 1 - sum(shares.values())])).alias("shares"),
-            )
-            for code, shares in COMMON_WORDS.items()
-        )
+def _plain_words(text: Column) -> Column:
+    """The words of a text in lower case, without marks and digits."""
+    return F.filter(F.split(F.lower(text), "[^\\p{L}\\p{M}]+"), lambda w: w != "")
+
+
+def _character_counts(text: Column) -> Column:
+    """How many characters each class has, in the order of `CHARACTER_SHARES`."""
+    seen = F.struct(
+        F.length(F.regexp_replace(text, SPACE, "")).alias("all"),
+        _only(text, "\\p{Lu}").alias("capitals"),
+        _only(text, "\\p{N}").alias("digits"),
+        _only(text, ".,;:!?'\"()\\-").alias("marks"),
+        _only(text, "\\p{L}\\p{M}").alias("letters"),
     )
-    n = F.size(all_words)
+    return let(
+        seen,
+        lambda n: F.array(
+            n["letters"] - n["capitals"],
+            n["capitals"],
+            n["digits"],
+            n["marks"],
+            F.greatest(n["all"] - n["letters"] - n["digits"] - n["marks"], F.lit(0)),
+        ),
+    )
+
+
+def _shares(counts: Column) -> Column:
+    """The values of an array as shares of their sum; NULL if that is 0."""
+    return let(_total(counts), lambda n: F.when(n > 0, F.transform(counts, lambda c: c / n)))
+
+
+def _place(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(PLACES))
 
-    def distance(reference: Column) -> Column:
-        found = F.transform(reference["words"], lambda w: (n - F.size(F.array_remove(all_words, w))) / n)
-        other = 1 - F.aggregate(found, F.lit(0.0), lambda a, b: a + b)
-        return js_distance(F.concat(found, F.array(other)), reference["shares"])
 
-    known = lang.isin(*COMMON_WORDS)
-    chosen = F.filter(references, lambda r: ~F.coalesce(known, F.lit(False)) | (r["lang"] == lang))
-    return F.when(n > 0, F.array_min(F.transform(chosen, distance)))
+def _median_of_parts(part: Column, value: Column) -> Column:
+    """The sum of `value` in the middle one of the parts, ordered by that sum."""
+    sums = F.array(*(F.sum(F.when(part == i, value).otherwise(0)) for i in range(PARTS)))
+    return F.sort_array(sums)[PARTS // 2]
+
+
+def learn_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The reference histograms of each language, learnt from all whole texts.
+
+    Returns lang, character_shares, common (a word and its share of all words at the word's place,
+    NULL at free places) and common_share (of all these words). NULL is a language of its own. A
+    language with text in half of the parts or fewer has no row.
+    """
+    text = text_or_empty(text_col)
+    dealt = docs.select(F.col(lang_col).alias("lang"), F.pmod(F.xxhash64(text), F.lit(PARTS)).alias("part"), text.alias("text"))
+    part = F.col("part")
+    counted = dealt.select(
+        "lang",
+        "part",
+        _shares(_character_counts(F.col("text"))).alias("shares"),
+        F.size(_plain_words(F.col("text"))).alias("n"),
+    )
+    totals = counted.groupBy("lang").agg(
+        F.array(*(F.percentile_approx(F.col("shares")[i], 0.5, 1000) for i in range(len(CHARACTER_SHARES)))).alias("medians"),
+        _median_of_parts(part, F.col("n")).alias("n_words"),
+    )
+    frequent = (
+        dealt.select("lang", "part", F.explode(_plain_words(F.col("text"))).alias("word"))
+        .groupBy("lang", "word")
+        .agg(_median_of_parts(part, F.lit(1)).alias("n"))
+        .where("n > 0")
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word")))
+        .where(F.col("rank") <= COMMON_WORDS)
+        .groupBy("lang", _place(F.col("word")).alias("place"))
+        .agg(F.min(F.struct("rank", "word", "n")).alias("first"))
+        .groupBy(F.col("lang").alias("word_lang"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("place", "first"))).alias("at"))
+    )
+    common = F.transform(
+        F.sequence(F.lit(0), F.lit(PLACES - 1)),
+        lambda place: let(
+            F.try_element_at("at", place),
+            lambda x: F.when(x.isNotNull(), F.struct(x["word"].alias("word"), (x["n"] / F.col("n_words")).alias("share"))),
+        ),
+    )
+    found = totals.where("n_words > 0").join(frequent, F.col("lang").eqNullSafe(F.col("word_lang")))
+    return found.select("lang", _shares(F.col("medians")).alias("character_shares"), common.alias("common")).withColumn(
+        "common_share", F.least(_total(F.filter("common.share", lambda x: x.isNotNull())), F.lit(1.0))
+    )
+
+
+def _word_distance(plain: Column, common: Column, common_share: Column) -> Column:
+    """Distance of a text's common words, and of the rest of it as one more class, from the reference."""
+    n = F.size(plain)
+    places = F.transform(plain, lambda w: let(_place(w), lambda at: F.when(F.get(common, at)["word"] == w, at)))
+    # In sorted order each common word is one stretch of equal places, which ends where the next begins.
+    ends = let(
+        F.sort_array(F.filter(places, lambda at: at.isNotNull())),
+        lambda s: F.filter(
+            F.transform(s, lambda at, i: F.struct(at.alias("at"), (i + 1).alias("end"), F.get(s, i + 1).alias("next"))),
+            lambda x: x["next"].isNull() | (x["next"] != x["at"]),
+        ),
+    )
+
+    def histograms(stretches: Column) -> Column:
+        found = F.transform(stretches, lambda x, i: (x["end"] - F.coalesce(F.get(stretches, i - 1)["end"], F.lit(0))) / n)
+        return F.struct(found.alias("found"), F.transform(stretches, lambda x: F.get(common, x["at"])["share"]).alias("expected"))
+
+    def distance(h: Column) -> Column:
+        # All common words that the text lacks can be one class: each adds half of its share.
+        missing = F.greatest(common_share - _total(h["expected"]), F.lit(0.0))
+        return js_distance(
+            F.concat(h["found"], F.array(F.greatest(1 - _total(h["found"]), F.lit(0.0)), F.lit(0.0))),
+            F.concat(h["expected"], F.array(1 - common_share, missing)),
+        )
+
+    return F.when(n > 0, let(let(ends, histograms), distance))
 
 
 def judge_quality(
@@ -96,8 +195,8 @@ def judge_quality(
     lang_col: str = "lang",
     min_words: int = 50,
     max_repeated_percent: int = 50,
-    max_character_distance: float = 0.2,
-    max_word_distance: float = 0.35,
+    max_character_distance: float = 0.15,
+    max_word_distance: float = 0.15,
     min_compared_words: int = 100,
 ) -> DataFrame:
     """The counts, distances and verdict of every whole text.
@@ -108,51 +207,44 @@ def judge_quality(
     words lie in repeated windows of three. It is also dropped when a histogram is further from
     its reference than allowed; common words are compared from `min_compared_words` words on,
     since they say little about a short text. A NULL text counts as empty: all counts are 0,
-    the distances NULL, and it fails. A NULL or unknown language is compared with the nearest
-    reference. Other columns are ignored; an empty table gives an empty result.
+    the distances NULL, and it fails. NULL is a language of its own. Documents of a language with
+    too little text for a reference are held against the characters of prose in general, and their
+    word_distance is NULL. Other columns are ignored; an empty table gives an empty result.
     """
-    text = text_or_empty(text_col)
+    references = sent_whole(stored(learn_references(docs, text_col, lang_col)))
+    text = F.col("judged_text")
     lines = F.filter(F.split(text, "\n", -1), lambda line: F.length(F.regexp_replace(line, SPACE, "")) > 0)
-    read = docs.select(
+    chosen = docs.select(F.col(id_col), text_or_empty(text_col).alias("judged_text"), F.col(lang_col).alias("judged_lang"))
+    read = chosen.join(references, F.col("judged_lang").eqNullSafe(references["lang"]), "left").select(
         F.col(id_col),
         F.length(F.regexp_replace(text, SPACE, "")).alias("word_chars"),
         _only(text, "#*$%&|<>").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"),
-        _only(text, "\\p{Lu}").alias("capitals"),
-        _only(text, "\\p{N}").alias("digits"),
-        _only(text, ".,;:!?'\"()\\-").alias("marks"),
-        _only(text, "\\p{L}\\p{M}").alias("letters"),
+        let(words(text), lambda w: F.struct(F.size(w).alias("n_words"), _repeated_words(w).alias("n_repeat_words"))).alias("of_words"),
         let(
-            words(text),
-            lambda w: F.struct(
-                F.size(w).alias("n_words"),
-                _repeated_words(w).alias("n_repeat_words"),
-                _word_distance(w, F.col(lang_col)).alias("word_distance"),
+            _shares(_character_counts(text)),
+            lambda s: F.when(
+                s.isNotNull(), js_distance(s, F.coalesce("character_shares", F.array(*map(F.lit, CHARACTER_SHARES))))
             ),
-        ).alias("of_words"),
-    )
-    n = F.col("word_chars")
-    shares = F.array(
-        (F.col("letters") - F.col("capitals")) / n,
-        F.col("capitals") / n,
-        F.col("digits") / n,
-        F.col("marks") / n,
-        F.greatest(n - F.col("letters") - F.col("digits") - F.col("marks"), F.lit(0)) / n,
+        ).alias("character_distance"),
+        F.when(
+            F.col("common").isNotNull(),
+            let(_plain_words(text), lambda w: _word_distance(w, F.col("common"), F.col("common_share"))),
+        ).alias("word_distance"),
     )
     counted = read.select(
         id_col,
         *(F.col(f"of_words.{c}").cast("long").alias(c) for c in ("n_words", "n_repeat_words")),
         *(F.col(c).cast("long").alias(c) for c in ("word_chars", "n_symbols", "n_dup_lines")),
-        F.when(n > 0, js_distance(shares, F.array(*map(F.lit, CHARACTER_SHARES)))).alias("character_distance"),
-        F.col("of_words.word_distance").alias("word_distance"),
+        "character_distance",
+        "word_distance",
     )
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")
     judged = counted.withColumn("base_failed", (F.col("n_words") < min_words) | too_repetitive)
-    # A short text strays from its reference by chance: the allowance shrinks with its length.
-    allowed = max_character_distance + 1 / F.sqrt(F.col("word_chars"))
-    like_prose = (F.col("character_distance") <= allowed) & (
-        (F.col("n_words") < min_compared_words) | (F.col("word_distance") <= max_word_distance)
-    )
+    # A short text strays from its reference by chance, which shrinks with the root of its length.
+    characters = F.col("character_distance") <= max_character_distance + 1.5 / F.sqrt(F.col("word_chars"))
+    common = F.col("word_distance") <= max_word_distance + 3.2 / F.sqrt(F.col("n_words"))
+    like_prose = characters & ((F.col("n_words") < min_compared_words) | F.coalesce(common, F.lit(True)))
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(like_prose, F.lit(False)))
 
 
