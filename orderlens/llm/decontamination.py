@@ -12,6 +12,7 @@ against all documents, so neither side is ever shuffled or gathered whole.
 
 from __future__ import annotations
 
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -27,7 +28,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from orderlens.llm.columns import table, text_or_empty
 
 #: Word positions that each mask shows.
-MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 6, 8, 11), (0, 2, 3, 7, 9, 10), (0, 1, 4, 5, 9, 12), (0, 3, 4, 7, 8, 11))
+LONG_MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 6, 8, 11), (0, 2, 3, 7, 9, 10), (0, 1, 4, 5, 9, 12), (0, 3, 4, 7, 8, 11))
+#: Masks for items shorter than an overlap. One of them fits wherever a fifth of the item's words is replaced.
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4))
+MASKS = LONG_MASKS + SHORT_MASKS
 #: Words that an overlap must have, or the whole item if it is shorter, and how many are equal.
 MIN_OVERLAP = 13
 EQUAL_PERCENT = 80
@@ -36,15 +40,31 @@ SHORTEST_ITEM = 6
 #: Benchmark text in one block.
 BLOCK_BYTES = 8_000_000
 
-#: Letters in lower case; ASCII marks become spaces.
-PLAIN = bytes(
-    c if c >= 128 or chr(c).isdigit() else ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(256)
-)
+#: First words of the Unicode names of characters whose scripts put no spaces between words.
+UNSPACED = frozenset("CJK HIRAGANA KATAKANA THAI LAO KHMER MYANMAR".split())
 
 
-def plain_words(text: str) -> list[bytes]:
-    """The words of a text without case and marks."""
-    return text.encode("utf-8", "surrogatepass").translate(PLAIN).split()
+class _Plain(dict):
+    """What each character becomes: letters in lower case, marks and symbols a space."""
+
+    def __missing__(self, code: int) -> str:
+        char = chr(code)
+        if unicodedata.category(char)[0] not in "LMN":
+            plain = " "
+        elif unicodedata.name(char, "").partition(" ")[0] in UNSPACED:
+            plain = f" {char} "
+        else:
+            plain = char.lower()
+        self[code] = plain
+        return plain
+
+
+PLAIN = _Plain()
+
+
+def plain_words(text: str) -> list[str]:
+    """The words of a text without case and marks; one per character in scripts without spaces."""
+    return unicodedata.normalize("NFC", text).translate(PLAIN).split()
 
 
 def _seed(ids: np.ndarray, starts: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
@@ -59,7 +79,7 @@ class SeedIndex:
     """The seeds of one block of benchmark items."""
 
     def __init__(self, items: list[tuple[object, str]]) -> None:
-        self.word_ids: dict[bytes, int] = {}
+        self.word_ids: dict[str, int] = {}
         self.keys: list[object] = []
         self.items: list[np.ndarray] = []
         self.places: tuple[dict[int, list[tuple[int, int]]], ...] = tuple(defaultdict(list) for _ in MASKS)
@@ -68,7 +88,8 @@ class SeedIndex:
             if len(words) < SHORTEST_ITEM:
                 continue
             ids = np.array([self.word_ids.setdefault(w, len(self.word_ids) + 1) for w in words], dtype=np.uint64)
-            for mask, places in zip(MASKS, self.places, strict=True):
+            masks = MASKS if len(ids) < MIN_OVERLAP else LONG_MASKS
+            for mask, places in zip(masks, self.places, strict=False):
                 starts = np.arange(max(len(ids) - mask[-1], 0))
                 for at, seed in enumerate(_seed(ids, starts, mask).tolist()):
                     places[seed].append((len(self.items), at))
@@ -142,9 +163,10 @@ def find_leaks(
     """Every pair of a document and a benchmark item of which it holds a passage.
 
     Returns `id_col`, `item_col`, first_word, n_words and n_equal of the longest such passage.
-    NULL and empty texts match nothing, NULL ids are kept, and repeated documents or items each
-    have their rows. `id_col` may also be a struct. Other columns are ignored; an empty table on
-    either side gives an empty result.
+    Items of fewer than `SHORTEST_ITEM` words are not looked for; those shorter than an overlap must
+    be there whole, up to the share of replaced words. NULL and empty texts match nothing, NULL ids
+    are kept, and repeated documents or items each have their rows. `id_col` may also be a struct.
+    Other columns are ignored; an empty table on either side gives an empty result.
     """
     chosen = docs.select(F.col(id_col), text_or_empty(text_col).alias("searched_text"))
     schema = T.StructType(
