@@ -4,13 +4,15 @@ A page's markup is read into a tree of elements. Menus, headers, footers, sideba
 adverts, forms and reader comments are recognised by element or by class and left out. Each
 remaining paragraph then passes points for its length and its commas to the elements around it,
 and an element's points are discounted by the share of its text that lies in links. The element
-with the most points is the article; neighbours that read like text are kept with it.
+with the most points is the article; neighbours that read like text are kept with it. The work
+grows in proportion to the page, however deep its elements are nested.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 from orderlens.llm.columns import table, text_or_empty
 
 TAG = re.compile(
-    r"<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[/!?][^>]*(?:>|\Z)|<[a-zA-Z][^>]*\Z",
+    r"<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)([^>]*)>|<[/!?][^>]*(?:>|\Z)|<[a-zA-Z][^>]*\Z",
     re.DOTALL,
 )
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -39,7 +41,7 @@ LEFT_OUT = frozenset(
     "nav footer aside form script style title head noscript template button select textarea iframe svg math"
     " canvas audio video object menu dialog datalist noframes".split()
 )
-#: Words in class, id or role that mark what is not the article.
+#: Words that name what is not the article, in class, id or role.
 UNLIKELY = frozenset(
     "ad ads advert adverts advertisement advertisements advertising sponsor sponsored promo promotion banner"
     " sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead comment comments disqus respond"
@@ -47,149 +49,168 @@ UNLIKELY = frozenset(
     " subscription signup login share sharing social related recommended widget pagination pager toolbar"
     " search complementary contentinfo".split()
 )
+#: Words that may stand beside these in one name, as in site-footer. Any other word makes a name of
+#: something else, as in has-sidebar or search-and-rescue.
+BESIDE = frozenset(
+    "site page main top bottom left right header section area block box bar list item items wrap wrapper container"
+    " inner outer content global primary secondary post posts article articles story button buttons link links form"
+    " text message icons media user reader".split()
+)
+#: Names are believed only if this share of the page's text outside links lies in other elements.
+LEAST_SHARE = 0.05
 #: Start tags that end an open element of the same kind.
 CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}, "a": {"a"}, "option": {"option"}}
 
 
 class Element:
-    """One element of the tree, with the points and text lengths of what lies in it."""
-
-    __slots__ = ("tag", "parent", "out", "points", "chars", "linked")
-
-    def __init__(self, tag: str, parent: Element | None, out: bool) -> None:
-        self.tag, self.parent, self.out = tag, parent, out
+    """One element of the tree. Elements are numbered in page order, so what lies in one is a range of numbers."""
+
+    __slots__ = ("tag", "parent", "number", "last", "article", "out", "named", "points", "chars", "linked")
+
+    def __init__(self, tag: str, attributes: str, parent: Element | None, number: int) -> None:
+        self.tag, self.parent, self.number, self.last = tag, parent, number, number
+        around = parent.article if parent else None
+        self.article = self if tag in ("article", "main") else around
+        self.out = tag in LEFT_OUT or (tag == "header" and around is None) or (parent is not None and parent.out)
+        self.named = (parent is not None and parent.named) or (
+            tag not in ("html", "body", "article", "main") and _names_other_content(attributes)
+        )
         self.points = self.chars = self.linked = 0
 
     def score(self) -> float:
         return self.points * (1 - self.linked / max(self.chars, 1))
 
-    def within(self, other: Element) -> bool:
-        at = self
-        while at is not None and at is not other:
-            at = at.parent
-        return at is other
-
-
-def _is_left_out(tag: str, attributes: str, parent: Element) -> bool:
-    if parent.out or tag in LEFT_OUT:
-        return True
-    if tag == "header":
-        at = parent
-        while at is not None and at.tag not in ("article", "main"):
-            at = at.parent
-        if at is None:
-            return True
-    if tag in ("html", "body", "article", "main") or not attributes:
-        return False
-    named = " ".join("".join(x) for x in NAMES.findall(attributes)).lower()
-    return not UNLIKELY.isdisjoint(re.split(r"[^a-z0-9]+", named))
-
-
-def read_blocks(page: str) -> list[tuple[Element, str]]:
-    """The text blocks of a page in order, each with the element that it lies in."""
-    root = Element("", None, False)
-    stack, blocks, text = [root], [], []
-    block, at, in_link = root, 0, 0
-
-    def flush() -> None:
-        nonlocal in_link
-        if joined := " ".join("".join(text).split()):
-            blocks.append((block, joined))
-            element = block
-            while element is not None:
-                element.chars += len(joined)
-                element.linked += min(in_link, len(joined))
-                element = element.parent
-        text.clear()
-        in_link = 0
-
-    def pop_to(depth: int) -> None:
-        nonlocal block
-        if any(e.tag in BLOCKS for e in stack[depth:]):
-            flush()
-        del stack[depth:]
-        block = next((e for e in reversed(stack) if e.tag in BLOCKS), root)
-
-    def add(part: str) -> None:
-        nonlocal in_link
-        if part and not stack[-1].out:
+
+def _names_other_content(attributes: str) -> bool:
+    """Whether a class, id or role is the name of something that is not the article."""
+    for found in NAMES.findall(attributes):
+        for name in "".join(found).split():
+            words = {w.lower() for w in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
+            if not UNLIKELY.isdisjoint(words) and words <= UNLIKELY | BESIDE:
+                return True
+    return False
+
+
+class Reader:
+    """Reads a page into its elements and its blocks of text: (element, text, characters in links)."""
+
+    def __init__(self, page: str) -> None:
+        self.elements = [Element("", "", None, 0)]
+        self.blocks: list[tuple[Element, str, int]] = []
+        self.stack = [self.elements[0]]
+        self.open_at: dict[str, list[int]] = defaultdict(list)  # depths of the open elements of each tag
+        self.block_at = [0]  # depths of the open blocks
+        self.text: list[str] = []
+        self.in_link = 0
+        at = 0
+        while match := TAG.search(page, at):
+            self._add(page[at : match.start()])
+            at = match.end()
+            end, tag, attributes = match.group(1, 2, 3) if match[2] else match.group(4, 5, 6)
+            if tag is None:
+                continue
+            tag = tag.lower()
+            if end:
+                self._end(tag)
+            elif tag in RAW:
+                closing = re.compile(f"</{tag}\\b[^>]*>?", re.IGNORECASE).search(page, at)
+                at = closing.end() if closing else len(page)
+            else:
+                self._start(tag, attributes)
+        self._add(page[at:])
+        self._flush()
+
+    def _add(self, part: str) -> None:
+        if part and not self.stack[-1].out:
             part = html.unescape(part)
-            text.append(part)
-            if any(e.tag == "a" for e in stack[-4:]):
-                in_link += len(part)
-
-    while match := TAG.search(page, at):
-        add(page[at : match.start()])
-        at = match.end()
-        end, tag, attributes = match[1], match[2], match[3]
-        if tag is None:
-            end, tag, attributes = match[4], match[5], match[6]
-        if tag is None:
-            continue
-        tag = tag.lower()
-        if end:
-            depth = len(stack) - 1
-            while depth and stack[depth].tag != tag and (tag in BLOCKS or stack[depth].tag not in BLOCKS):
-                depth -= 1
-            if depth and stack[depth].tag == tag:
-                pop_to(depth)
-            continue
-        if tag in RAW:
-            closing = re.compile(f"</{tag}\\b[^>]*>?", re.IGNORECASE).search(page, at)
-            at = closing.end() if closing else len(page)
-            continue
-        if tag in BLOCKS or tag in CLOSES:
-            ended = CLOSES.get(tag, set()) | ({"p"} if tag in BLOCKS else set())
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag in ended:
-                    pop_to(depth)
-                    break
-                if stack[depth].tag in BLOCKS:
-                    break
+            self.text.append(part)
+            if any(e.tag == "a" for e in self.stack[-4:]):
+                self.in_link += len(part)
+
+    def _flush(self) -> None:
+        if joined := " ".join("".join(self.text).split()):
+            self.blocks.append((self.stack[self.block_at[-1]], joined, min(self.in_link, len(joined))))
+        self.text.clear()
+        self.in_link = 0
+
+    def _pop_to(self, depth: int) -> None:
+        if self.block_at[-1] >= depth:
+            self._flush()
+        while len(self.stack) > depth:
+            self.open_at[self.stack.pop().tag].pop()
+        while self.block_at[-1] >= depth:
+            self.block_at.pop()
+
+    def _end(self, tag: str) -> None:
+        depth = self.open_at[tag][-1] if self.open_at[tag] else 0
+        if depth and (tag in BLOCKS or depth > self.block_at[-1]):
+            self._pop_to(depth)
+
+    def _start(self, tag: str, attributes: str) -> None:
+        ended = CLOSES.get(tag, set()) | ({"p"} if tag in BLOCKS else set())
+        depth = max((self.open_at[t][-1] for t in ended if self.open_at[t]), default=0)
+        if depth and depth >= self.block_at[-1]:
+            self._pop_to(depth)
         if tag in BLOCKS:
-            flush()
+            self._flush()
         elif tag in ("br", "td", "th"):
-            add(" ")
-        if tag not in VOID and not attributes.endswith("/"):
-            stack.append(Element(tag, stack[-1], _is_left_out(tag, attributes, stack[-1])))
-            if tag in BLOCKS:
-                block = stack[-1]
-    add(page[at:])
-    flush()
-    return blocks
+            self._add(" ")
+        if tag in VOID or attributes.endswith("/"):
+            return
+        element = Element(tag, attributes, self.stack[-1], len(self.elements))
+        self.elements.append(element)
+        self.open_at[tag].append(len(self.stack))
+        if tag in BLOCKS:
+            self.block_at.append(len(self.stack))
+        self.stack.append(element)
 
 
-def main_text(page: str) -> str:
-    """The article of a page: its blocks in page order, joined by one line feed."""
-    blocks = read_blocks(page)
-    for element, text in blocks:
+def _score(elements: list[Element], blocks: list[tuple[Element, str, int]]) -> None:
+    """Passes the points and lengths of the blocks to the elements around them."""
+    for element, text, linked in blocks:
+        element.chars += len(text)
+        element.linked += linked
         points = 1 + text.count(",") + min(len(text) / 100, 3)
         holder, share = element.parent or element, 1.0
         while holder is not None and share > 0.1:
-            holder.points += points * share
+            # The tag of an article counts as much as standing right around the paragraph.
+            if holder is not element.article:
+                holder.points += points * share
             holder, share = holder.parent, share / 2
-    holders = {id(e.parent or e): e.parent or e for e, _ in blocks}
-    if not holders:
+        if element.article is not None:
+            element.article.points += points
+    for element in reversed(elements[1:]):
+        element.parent.chars += element.chars
+        element.parent.linked += element.linked
+        element.parent.last = max(element.parent.last, element.last)
+
+
+def main_text(page: str) -> str:
+    """The article of a page: its blocks in page order, joined by one line feed."""
+    read = Reader(page)
+    plain = [(len(text) - linked, element.named) for element, text, linked in read.blocks]
+    believed = sum(n for n, named in plain if not named) >= LEAST_SHARE * sum(n for n, _ in plain)
+    blocks = [b for b in read.blocks if not (believed and b[0].named)]
+    if not blocks:
         return ""
+    _score(read.elements, blocks)
+    holders = {h.number: h for e, *_ in blocks for h in (e.article, e.parent or e) if h is not None}
     best = max(holders.values(), key=Element.score)  # the first of equals
-    at = best
-    while at is not None:  # an article is kept whole
-        if at.tag in ("article", "main") and best.tag != "article":
-            best = at
-        at = at.parent
-
-    def belongs(element: Element, text: str) -> bool:
-        if element.within(best):
+    # The neighbour of the best element, or that element itself, that each element lies in.
+    beside: list[Element | None] = [None] * len(read.elements)
+    for element in read.elements[1:]:
+        beside[element.number] = element if element.parent is best.parent else beside[element.parent.number]
+
+    def belongs(element: Element) -> bool:
+        if best.number <= element.number <= best.last:
             return True
-        at = element
-        while at.parent is not None and at.parent is not best.parent:
-            at = at.parent
-        if at.parent is None or at.linked > 0.25 * at.chars:
+        at = beside[element.number]
+        if at is None or at.linked > 0.25 * at.chars:
             return False
         inside = at.parent.tag not in ("", "html", "body")
         return inside or at.tag in ("p", "h1", "h2") or at.score() >= 0.2 * best.score()
 
-    return "\n".join(text for element, text in blocks if belongs(element, text))
+    return "\n".join(text for element, text, _ in blocks if belongs(element))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
