@@ -79,30 +79,24 @@ def _plain_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), "[^\\p{L}\\p{M}]+"), lambda w: w != "")
 
 
-def _character_counts(text: Column) -> Column:
-    """How many characters each class has, in the order of `CHARACTER_SHARES`."""
-    seen = F.struct(
-        F.length(F.regexp_replace(text, SPACE, "")).alias("all"),
-        _only(text, "\\p{Lu}").alias("capitals"),
-        _only(text, "\\p{N}").alias("digits"),
-        _only(text, ".,;:!?'\"()\\-").alias("marks"),
-        _only(text, "\\p{L}\\p{M}").alias("letters"),
-    )
-    return let(
-        seen,
-        lambda n: F.array(
-            n["letters"] - n["capitals"],
-            n["capitals"],
-            n["digits"],
-            n["marks"],
-            F.greatest(n["all"] - n["letters"] - n["digits"] - n["marks"], F.lit(0)),
-        ),
+def _rare_characters(text: Column) -> Column:
+    """A text without white space and all letters but capitals: a small part of prose."""
+    return F.regexp_replace(text, "[\\p{L}\\p{M}\\x20\\x09-\\x0D&&[^\\p{Lu}]]+", "")
+
+
+def _character_shares(word_chars: Column, rare: Column) -> Column:
+    """The share of each class of `CHARACTER_SHARES`, from the length without white space and the rare characters."""
+    classes = F.array(*(_only(rare, c) for c in ("\\p{Lu}", "\\p{N}", ".,;:!?'\"()\\-")))
+    counts = let(
+        classes,
+        lambda n: F.concat(F.array(word_chars - F.length(rare)), n, F.array(F.length(rare) - n[0] - n[1] - n[2])),
     )
+    return _shares(counts)
 
 
 def _shares(counts: Column) -> Column:
     """The values of an array as shares of their sum; NULL if that is 0."""
-    return let(_total(counts), lambda n: F.when(n > 0, F.transform(counts, lambda c: c / n)))
+    return let(counts, lambda x: let(_total(x), lambda n: F.when(n > 0, F.transform(x, lambda c: c / n))))
 
 
 def _place(word: Column) -> Column:
@@ -125,10 +119,11 @@ def learn_references(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     text = text_or_empty(text_col)
     dealt = docs.select(F.col(lang_col).alias("lang"), F.pmod(F.xxhash64(text), F.lit(PARTS)).alias("part"), text.alias("text"))
     part = F.col("part")
+    word_chars = F.length(F.regexp_replace(F.col("text"), SPACE, ""))
     counted = dealt.select(
         "lang",
         "part",
-        _shares(_character_counts(F.col("text"))).alias("shares"),
+        let(_rare_characters(F.col("text")), lambda rare: _character_shares(word_chars, rare)).alias("shares"),
         F.size(_plain_words(F.col("text"))).alias("n"),
     )
     totals = counted.groupBy("lang").agg(
@@ -217,16 +212,17 @@ def judge_quality(
     chosen = docs.select(F.col(id_col), text_or_empty(text_col).alias("judged_text"), F.col(lang_col).alias("judged_lang"))
     read = chosen.join(references, F.col("judged_lang").eqNullSafe(references["lang"]), "left").select(
         F.col(id_col),
-        F.length(F.regexp_replace(text, SPACE, "")).alias("word_chars"),
-        _only(text, "#*$%&|<>").alias("n_symbols"),
-        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"),
-        let(words(text), lambda w: F.struct(F.size(w).alias("n_words"), _repeated_words(w).alias("n_repeat_words"))).alias("of_words"),
         let(
-            _shares(_character_counts(text)),
-            lambda s: F.when(
-                s.isNotNull(), js_distance(s, F.coalesce("character_shares", F.array(*map(F.lit, CHARACTER_SHARES))))
+            F.struct(F.length(F.regexp_replace(text, SPACE, "")).alias("n"), _rare_characters(text).alias("rare")),
+            lambda x: F.struct(
+                x["n"].alias("word_chars"),
+                _only(x["rare"], "#*$%&|<>").alias("n_symbols"),
+                _character_shares(x["n"], x["rare"]).alias("shares"),
             ),
-        ).alias("character_distance"),
+        ).alias("of_characters"),
+        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"),
+        let(words(text), lambda w: F.struct(F.size(w).alias("n_words"), _repeated_words(w).alias("n_repeat_words"))).alias("of_words"),
+        F.coalesce("character_shares", F.array(*map(F.lit, CHARACTER_SHARES))).alias("expected_shares"),
         F.when(
             F.col("common").isNotNull(),
             let(_plain_words(text), lambda w: _word_distance(w, F.col("common"), F.col("common_share"))),
@@ -235,8 +231,11 @@ def judge_quality(
     counted = read.select(
         id_col,
         *(F.col(f"of_words.{c}").cast("long").alias(c) for c in ("n_words", "n_repeat_words")),
-        *(F.col(c).cast("long").alias(c) for c in ("word_chars", "n_symbols", "n_dup_lines")),
-        "character_distance",
+        *(F.col(f"of_characters.{c}").cast("long").alias(c) for c in ("word_chars", "n_symbols")),
+        F.col("n_dup_lines").cast("long").alias("n_dup_lines"),
+        F.when(
+            F.col("of_characters.shares").isNotNull(), js_distance(F.col("of_characters.shares"), F.col("expected_shares"))
+        ).alias("character_distance"),
         "word_distance",
     )
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")
