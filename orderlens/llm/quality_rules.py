@@ -53,30 +53,33 @@ def _only(text: Column, characters: str) -> Column:
 def _repeated_words(all_words: Column) -> Column:
     """Words that lie in a window of three words which the text has at least twice."""
     n = F.size(all_words)
-    windows = F.transform(
-        F.sequence(F.lit(0), n - 3),
-        lambda i: F.struct(F.xxhash64(all_words[i], all_words[i + 1], all_words[i + 2]).alias("h"), i.alias("at")),
+    hashes = F.transform(
+        F.sequence(F.lit(0), n - 3), lambda i: F.xxhash64(all_words[i], all_words[i + 1], all_words[i + 2])
     )
-    # In sorted order equal windows are neighbours.
-    twice = let(
-        F.sort_array(windows),
-        lambda s: F.filter(s, lambda x, i: (x["h"] == F.get(s, i - 1)["h"]) | (x["h"] == F.get(s, i + 1)["h"])),
-    )
-    start = F.struct(F.lit(-3).alias("last"), F.lit(0).alias("covered"))
-    covered = F.aggregate(
-        F.sort_array(F.transform(twice, lambda x: x["at"])),
-        start,
-        lambda seen, at: F.struct(
-            at.alias("last"), (seen["covered"] + F.least(F.lit(3), at - seen["last"])).alias("covered")
-        ),
-        lambda seen: seen["covered"],
-    )
-    return F.when(n >= 3, covered).otherwise(0)
+
+    def covered(windows: Column) -> Column:
+        # In sorted order equal windows are neighbours.
+        twice = let(
+            F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("at")))),
+            lambda s: F.filter(s, lambda x, i: (x["h"] == F.get(s, i - 1)["h"]) | (x["h"] == F.get(s, i + 1)["h"])),
+        )
+        return F.aggregate(
+            F.sort_array(F.transform(twice, lambda x: x["at"])),
+            F.struct(F.lit(-3).alias("last"), F.lit(0).alias("covered")),
+            lambda seen, at: F.struct(
+                at.alias("last"), (seen["covered"] + F.least(F.lit(3), at - seen["last"])).alias("covered")
+            ),
+            lambda seen: seen["covered"],
+        )
+
+    # A text whose windows are all distinct needs no sort.
+    found = let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(0))
+    return F.when(n >= 3, found).otherwise(0)
 
 
 def _plain_words(text: Column) -> Column:
     """The words of a text in lower case, without marks and digits."""
-    return F.filter(F.split(F.lower(text), "[^\\p{L}\\p{M}]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(text), "[^\\p{L}\\p{M}]+"), "")
 
 
 def _rare_characters(text: Column) -> Column:
@@ -158,19 +161,18 @@ def learn_references(docs: DataFrame, text_col: str = "text", lang_col: str = "l
 def _word_distance(plain: Column, common: Column, common_share: Column) -> Column:
     """Distance of a text's common words, and of the rest of it as one more class, from the reference."""
     n = F.size(plain)
-    places = F.transform(plain, lambda w: let(_place(w), lambda at: F.when(F.get(common, at)["word"] == w, at)))
-    # In sorted order each common word is one stretch of equal places, which ends where the next begins.
-    ends = let(
-        F.sort_array(F.filter(places, lambda at: at.isNotNull())),
-        lambda s: F.filter(
-            F.transform(s, lambda at, i: F.struct(at.alias("at"), (i + 1).alias("end"), F.get(s, i + 1).alias("next"))),
-            lambda x: x["next"].isNull() | (x["next"] != x["at"]),
-        ),
-    )
-
-    def histograms(stretches: Column) -> Column:
-        found = F.transform(stretches, lambda x, i: (x["end"] - F.coalesce(F.get(stretches, i - 1)["end"], F.lit(0))) / n)
-        return F.struct(found.alias("found"), F.transform(stretches, lambda x: F.get(common, x["at"])["share"]).alias("expected"))
+    places = F.transform(plain, lambda w: F.when(F.get(common, _place(w))["word"] == w, _place(w)).otherwise(-1))
+
+    def histograms(s: Column) -> Column:
+        # In sorted order each common word is one stretch of equal places; these are the indexes of their ends.
+        ends = F.filter(F.sequence(F.lit(0), F.size(s)), lambda i: F.get(s, i) != F.coalesce(F.get(s, i + 1), F.lit(-1)))
+        return let(
+            ends,
+            lambda e: F.struct(
+                F.transform(e, lambda end, i: (end - F.coalesce(F.get(e, i - 1), F.lit(-1))) / n).alias("found"),
+                F.transform(e, lambda end: F.get(common, F.get(s, end))["share"]).alias("expected"),
+            ),
+        )
 
     def distance(h: Column) -> Column:
         # All common words that the text lacks can be one class: each adds half of its share.
@@ -180,7 +182,7 @@ def _word_distance(plain: Column, common: Column, common_share: Column) -> Colum
             F.concat(h["expected"], F.array(1 - common_share, missing)),
         )
 
-    return F.when(n > 0, let(let(ends, histograms), distance))
+    return F.when(n > 0, let(let(F.sort_array(F.array_remove(places, -1)), histograms), distance))
 
 
 def judge_quality(
