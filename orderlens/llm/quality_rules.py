@@ -193,7 +193,7 @@ def judge_quality(
     min_words: int = 50,
     max_repeated_percent: int = 50,
     max_character_distance: float = 0.15,
-    max_word_distance: float = 0.15,
+    max_word_distance: float = 0.2,
     min_compared_words: int = 100,
 ) -> DataFrame:
     """The counts, distances and verdict of every whole text.
