@@ -8,6 +8,10 @@ made of common lines meet too, although each line by itself links them to other
 single seed needs similar words around it, and each place of a document is compared in the earlier
 document that shares most seeds with it.
 
+A second pass takes what no found passage covers. It compares those places in all other linked documents,
+and looks up each of their runs of 51 words in the first document that has the same run. So a passage that
+is repeated word for word is always found, however common its parts are and whichever documents share it.
+
 The seeds that two documents share are chained: a chain rises in both texts, each seed adds to its
 score, and the words skipped between two seeds cost. The best earlier seed is the largest value in a
 prefix, which a Fenwick tree gives in logarithmic time. Each chain is extended in both directions over
@@ -25,7 +29,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.columns import table, words
 from orderlens.llm.copies import distinct_texts
-from orderlens.llm.shingles import shingles, word_hashes, word_spans
+from orderlens.llm.shingles import long_runs, shingles, word_hashes, word_spans
 from orderlens.llm.stored import discard, sent_whole, stored
 
 SEED_WORDS = 5
@@ -43,6 +47,11 @@ RUN_SEEDS = 4
 #: Words on either side of a seed that are sketched, and bits in which similar sides may differ.
 NEAR_WORDS = 24
 NEAR_BITS = 11
+#: The shortest passage. One that is repeated word for word has a seed in its first SLACK + 1 words, so
+#: at least AHEAD words from that seed on are repeated too.
+RUN_WORDS = MIN_WORDS + 1
+SLACK = (1 << DOUBLINGS) - 1
+AHEAD = RUN_WORDS - SLACK
 
 
 def select_seeds(hashes: np.ndarray) -> np.ndarray:
@@ -175,7 +184,10 @@ def _alike(one: Column, other: Column) -> Column:
 
 
 def _seeds(texts: DataFrame) -> DataFrame:
-    """One row (key, id, at, near) for each seed of each text, and for each run of seeds."""
+    """One row (key, id, at, near, ahead) for each seed of each text, and for each run of seeds.
+
+    `ahead` is the hash of the AHEAD words from the seed on: 0 for a run of seeds, and near the end of a text.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,6 +203,11 @@ def _seeds(texts: DataFrame) -> DataFrame:
                 near = [np.concatenate([x, np.zeros(len(r), np.int64)]) for x, r in zip(near, runs, strict=True)]
                 places = [np.concatenate([p, p[: len(r)]]) for p, r in zip(places, runs, strict=True)]
                 keys = [np.concatenate(x).view(np.int64) for x in zip(keys, runs, strict=True)]
+                ahead = [np.zeros(len(p), np.uint64) for p in places]
+                for found, w, p, r in zip(ahead, words, places, runs, strict=True):
+                    long = long_runs(w, AHEAD)
+                    inside = np.flatnonzero(p[: len(p) - len(r)] < len(long))
+                    found[inside] = long[p[inside]]
                 rows = np.repeat(np.arange(len(places)), [len(p) for p in places])
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -198,12 +215,89 @@ def _seeds(texts: DataFrame) -> DataFrame:
                         part["id"].take(pa.array(rows)),
                         pa.array(np.concatenate(places).astype(np.int32)),
                         pa.array(np.concatenate(near).astype(np.int64)),
+                        pa.array(np.concatenate(ahead).view(np.int64)),
                     ],
-                    names=["key", "id", "at", "near"],
+                    names=["key", "id", "at", "near", "ahead"],
                 )
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.select("id", "text").mapInArrow(run, f"key long, id {kind}, at int, near long")
+    return texts.select("id", "text").mapInArrow(run, f"key long, id {kind}, at int, near long, ahead long")
+
+
+def _aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The passages (a, b, x, n, y, m) around the seeds of each pair: n words at x of text a, m at y of text b."""
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    texts = texts.join(sent_whole(wanted), "id", "left_semi")
+    sides = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
+    sides = sides.join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out, earlier, right = [], None, None
+            offsets, seeds = batch["seeds"].offsets.to_numpy(), batch["seeds"].values
+            xs, ys = seeds.field("x").to_numpy(), seeds.field("y").to_numpy()
+            for i in range(batch.num_rows):
+                x, y = (at[offsets[i] : offsets[i + 1]] for at in (xs, ys))
+                if batch["b"][i] != earlier:  # the join leaves the pairs of an earlier document together
+                    earlier, right = batch["b"][i], word_hashes(batch["right"][i].as_py())
+                words = word_hashes(batch["left"][i].as_py()), right
+                found: list[tuple[int, int, int, int]] = []
+                for chain in chain_seeds(x, y):
+                    first = x[chain[0]], y[chain[0]]
+                    if any(0 <= first[0] - f[0] < f[1] and 0 <= first[1] - f[2] < f[3] for f in found):
+                        continue  # within a passage that another chain has led to
+                    if passage := align_chain(*words, x[chain], y[chain]):
+                        found.append(passage)
+                out += [(i, *passage) for passage in found]
+            at, *spans = np.array(sorted(set(out)), dtype=np.int32).reshape(-1, 5).T
+            keys = [batch[c].take(pa.array(at)) for c in ("a", "b")]
+            yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, spans)], names=["a", "b", "x", "n", "y", "m"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    schema = f"a {kind}, b {kind}, x int, n int, y int, m int"
+    return sides.select("a", "b", "seeds", "left", "right").mapInArrow(run, schema)
+
+
+def _outside(start: Column, end: Column) -> Column:
+    """Whether no passage of `spans`, which may be NULL, covers the words from `start` to `end`."""
+    return ~F.coalesce(F.exists("spans", lambda span: (span.x <= start) & (span.x + span.n >= end)), F.lit(False))
+
+
+def _word_runs(texts: DataFrame) -> DataFrame:
+    """One row (run, id, at) for each run of RUN_WORDS words that starts up to SLACK words before one of `places`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                runs = long_runs(word_hashes(batch["text"][i].as_py()), RUN_WORDS)
+                places = np.array(batch["places"][i].as_py())
+                at = np.unique(places[:, None] - np.arange(SLACK + 1))
+                at = at[(at >= 0) & (at < len(runs))]
+                ids = batch["id"].take(pa.array(np.full(len(at), i)))
+                columns = [pa.array(runs[at].view(np.int64)), ids, pa.array(at.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, names=["run", "id", "at"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.select("id", "text", "places").mapInArrow(run, f"run long, id {kind}, at int")
+
+
+def _equal_runs(spots: DataFrame, spans: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b, seeds) for the runs of RUN_WORDS words outside `spans` that an earlier text has too.
+
+    `spots` (ahead, id, at, first) are the seeds from which AHEAD words are repeated, with the first text that
+    has these words. Each run leads to the first text that has the same run.
+    """
+    left = spots.where("id != first").join(spans, "id", "left")
+    left = left.where(_outside(F.greatest(F.col("at") - SLACK, F.lit(0)), F.col("at") + RUN_WORDS))
+    places = spots.join(sent_whole(stored(left.select("ahead").distinct())), "ahead", "left_semi")
+    places = stored(places.groupBy("id").agg(F.collect_set("at").alias("places")))
+    runs = stored(_word_runs(texts.join(sent_whole(places), "id")))
+    lows = runs.groupBy("run").agg(F.min(F.struct("id", "at")).alias("low"), F.max("id").alias("last"))
+    lows = stored(lows.where("low.id != last").select("run", "low"))
+    again = runs.join(sent_whole(lows), "run").where("id != low.id").join(spans, "id", "left")
+    again = again.where(_outside(F.col("at"), F.col("at") + RUN_WORDS))
+    seed = F.struct(F.col("at").alias("x"), F.col("low.at").alias("y"))
+    return again.groupBy(F.col("id").alias("a"), F.col("low.id").alias("b")).agg(F.collect_set(seed).alias("seeds"))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -235,44 +329,28 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Several seeds in a row can span a passage. A single one must have similar words around it.
     reach = F.array_max("seeds.x") - F.array_min("seeds.x")
     linked = stored(pairs.where(F.col("alike") | (reach > MIN_WORDS // 3)).drop("alike"))
+    # Words that are repeated from a seed on, for the second pass.
+    ahead = seeds.where("ahead != 0").groupBy("ahead").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    ahead = stored(ahead.where("first != last").drop("last"))
+    spots = stored(seeds.join(sent_whole(ahead), "ahead").select("ahead", "id", "at", "first"))
     discard(seeds)
     # Each place of a document is compared in the earlier document that shares most seeds.
     places = linked.select("a", "b", F.size("seeds").alias("n"), F.explode("seeds.x").alias("at"))
     best = places.groupBy("a", "at").agg(F.min(F.struct((-F.col("n")).alias("less"), "b")).alias("best"))
     pairs = stored(linked.join(best.select("a", F.col("best.b").alias("b")).distinct(), ["a", "b"], "left_semi"))
+    found = stored(_aligned(pairs, texts))
+
+    # What these passages leave is compared in all other linked documents, and by its equal runs of words.
+    spans = stored(found.groupBy(F.col("a").alias("id")).agg(F.collect_set(F.struct("x", "n")).alias("spans")))
+    others = linked.join(pairs.select("a", "b"), ["a", "b"], "left_anti")
+    others = others.join(spans.withColumnRenamed("id", "a"), "a", "left")
+    others = others.where(F.exists("seeds", lambda seed: _outside(seed.x, seed.x + SEED_WORDS))).select("a", "b", "seeds")
+    rest = others.unionByName(_equal_runs(spots, spans, texts)).groupBy("a", "b")
+    rest = stored(rest.agg(F.array_distinct(F.flatten(F.collect_list("seeds"))).alias("seeds")))
     discard(linked)
-
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    texts = texts.join(sent_whole(wanted), "id", "left_semi")
-    sides = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
-    sides = sides.join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out, earlier, right = [], None, None
-            offsets, seeds = batch["seeds"].offsets.to_numpy(), batch["seeds"].values
-            xs, ys = seeds.field("x").to_numpy(), seeds.field("y").to_numpy()
-            for i in range(batch.num_rows):
-                x, y = (at[offsets[i] : offsets[i + 1]] for at in (xs, ys))
-                if batch["b"][i] != earlier:  # the join leaves the pairs of an earlier document together
-                    earlier, right = batch["b"][i], word_hashes(batch["right"][i].as_py())
-                words = word_hashes(batch["left"][i].as_py()), right
-                found: list[tuple[int, int, int, int]] = []
-                for chain in chain_seeds(x, y):
-                    first = x[chain[0]], y[chain[0]]
-                    if any(0 <= first[0] - f[0] < f[1] and 0 <= first[1] - f[2] < f[3] for f in found):
-                        continue  # within a passage that another chain has led to
-                    if passage := align_chain(*words, x[chain], y[chain]):
-                        found.append(passage)
-                out += [(i, *passage) for passage in found]
-            at, *spans = np.array(sorted(set(out)), dtype=np.int32).reshape(-1, 5).T
-            keys = [batch[c].take(pa.array(at)) for c in ("a", "b")]
-            yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, spans)], names=names)
-
+    discard(spots)
     names = [id_col, "source_id", "first_word", "n_words", "source_first_word", "source_n_words"]
-    kind = texts.schema["id"].dataType.simpleString()
-    schema = ", ".join(f"`{c}` {kind if i < 2 else 'int'}" for i, c in enumerate(names))
-    shared = sides.select("a", "b", "seeds", "left", "right").mapInArrow(run, schema)
+    shared = found.unionAll(_aligned(rest, texts)).toDF(*names)
 
     copies = rows.join(sent_whole(first), "digest").where("id != first").withColumn("n", F.size(words(F.col("text"))))
     zero = F.lit(0)

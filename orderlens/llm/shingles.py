@@ -7,6 +7,7 @@ import numpy as np
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_UNSTEP = np.uint64(pow(int(_STEP), -1, 1 << 64))
 _powers = np.ones(1, dtype=np.uint64)
 
 
@@ -50,6 +51,16 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return value
 
 
+def long_runs(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of exactly `size` words, at a cost that does not depend on `size`."""
+    if len(words) < size:
+        return np.zeros(0, dtype=np.uint64)
+    powers = np.cumprod(np.full(len(words), _STEP, dtype=np.uint64), dtype=np.uint64)
+    inverse = np.cumprod(np.full(len(words) - size + 1, _UNSTEP, dtype=np.uint64), dtype=np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers, dtype=np.uint64)])
+    return mix((sums[size:] - sums[:-size]) * inverse)
+
+
 def labelled(values: np.ndarray) -> np.ndarray:
     """The values with their occurrence: the first, second, ... copy of a value become distinct."""
     order = np.argsort(values, kind="stable")

@@ -47,6 +47,22 @@ def test_passages_of_common_lines_are_found(spark):
     assert share_found(spark, pairs, [text(DRAW.choice(lines)) for _ in range(400)]) >= 0.8
 
 
+def test_a_passage_between_other_holders_of_its_parts_is_found(spark):
+    """Two documents share 60 words. Many others before and after them hold one half of those, or the other."""
+    halves = [DRAW.choices(WORDS, k=30) for _ in range(2)]
+
+    def text(*middle: list[str]) -> str:
+        return " ".join(sum(middle, DRAW.choices(WORDS, k=40)) + DRAW.choices(WORDS, k=40))
+
+    around = [text(half) for half in halves * 10]
+    # The first and the last holder share 45 of the 60 words, so every run of seeds leads to them.
+    outer = [text(halves[0] + halves[1][:15]), text(halves[0][15:] + halves[1])]
+    texts = [*outer, *around, text(*halves), text(*halves), *(text(half) for half in halves * 10), *(text(m) for m in (halves[0] + halves[1][:15], halves[0][15:] + halves[1]))]
+    rows = list(enumerate(texts))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 23").collect()
+    assert [(r["source_id"], r["first_word"], r["n_words"]) for r in found] == [(22, 40, 60)]
+
+
 def test_columns_may_have_any_names(spark):
     passage = " ".join(WORDS[:80])
     names = "doc_id long, text string, spans int, cut_id int, document string, `left` int, n_chars long"
