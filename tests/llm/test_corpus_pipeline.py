@@ -34,3 +34,20 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, tmp_path):
 
     expected = {i: texts[i] for i in [*clean, 103]} | {104: " ".join(prose(906, 90))}
     assert {i: letters(t) for i, t in left.items()} == {i: t.replace(" ", "") for i, t in expected.items()}
+
+
+def test_a_passage_is_cut_though_others_hold_its_parts(spark):
+    draw = random.Random(7)
+
+    def some(n: int) -> list[str]:
+        return [f"w{draw.randrange(3000)}" for _ in range(n)]
+
+    one, two = some(30), some(30)
+    parts = [one + two[:15], one[15:] + two, *[one, two] * 8]
+    middles = [*parts, one + two, one + two, *reversed(parts)]
+    own = [(some(40), some(40)) for _ in middles]
+    rows = [(i, " ".join(a + m + b), 0) for i, ((a, b), m) in enumerate(zip(own, middles, strict=True))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    left = {r["doc_id"]: r["text"].split() for r in corpus_pipeline.cut_shared_passages(spark, docs, "").collect()}
+    again = len(parts) + 1
+    assert left == {i: own[i][0] + own[i][1] if i == again else text.split() for i, text, _ in rows}
