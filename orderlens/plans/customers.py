@@ -31,11 +31,13 @@ def per_customer(m: Model, *keys: str, dated: bool = True, years: tuple[int, ...
     """Orders, revenue and priced orders per (customer, ``keys``), with the membership flag.
 
     Orders count once per order_id.  ``keys`` may name ``order_year`` (dated orders only)
-    and any column of the orders.  Customers absent from the customer table drop out.
+    and any column of the orders.  Customers absent from the customer table drop out.  Those with
+    equal values may share a row unless ``keys`` names ``customer_id``.
     """
-    cols = ["customer_id", "usd_price"] + [k for k in keys if k != "order_year"]
+    keys = tuple(dict.fromkeys([*m.customer_keys(), *keys]))
+    cols = ["usd_price"] + [k for k in keys if k != "order_year"]
     orders = m.dated(*cols, years=years) if dated else m.orders(*cols)
-    grouped = orders.groupBy("customer_id", *keys).agg(
+    grouped = orders.groupBy(*keys).agg(
         F.count("order_id").alias("orders"),
         F.sum("usd_price").alias("revenue"),
         F.count("usd_price").alias("priced"))
@@ -94,7 +96,7 @@ GROUP BY 1, 2
 
 def orders_per_customer(spark: SparkSession, root: str) -> DataFrame:
     """Customers, orders, AOV and orders per customer by membership; the guest account is one customer."""
-    rows = per_customer(Model(spark, root), dated=False)
+    rows = per_customer(Model(spark, root), "customer_id", dated=False)
     return (rows.groupBy("is_loyalty_member")
             .agg(F.count("customer_id").alias("customers"),
                  F.sum("orders").alias("orders"),
@@ -248,9 +250,10 @@ def _cohort(m: Model, base: int, year: int) -> DataFrame:
     Only distinct (customer, year) pairs matter, so the raw order rows are grouped per
     customer directly; repeated rows and repeat orders cannot change the flags.
     """
-    buyers = (m.table("shop_orders").where(year_range(base, year))
-              .select("customer_id", F.year("order_ts").alias("y"))
-              .groupBy("customer_id")
+    customer = dict.fromkeys(["customer_id", *m.customer_keys()])
+    buyers = (m.order_rows().where(year_range(base, year))
+              .select(*customer, F.year("order_ts").alias("y"))
+              .groupBy(*customer)
               .agg(F.max((F.col("y") == base).cast("int")).alias("in_base"),
                    F.max((F.col("y") == year).cast("int")).alias("returned")))
     return m.by_customer_geo(buyers.where(F.col("in_base") == 1),

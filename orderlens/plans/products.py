@@ -29,7 +29,7 @@ def _with_rate(df: DataFrame, refunds: str = "refunds") -> DataFrame:
 def refunds_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Orders, refunds and refund rate per stored (product_name, product_id) pair."""
     m = Model(spark, root)
-    orders = m.with_status(m.orders("product_id", "product_name"), "is_refunded")
+    orders = m.orders("product_id", "product_name", status=("is_refunded",))
     return _with_rate(_refund_counts(orders, "product_name", "product_id")).orderBy(
         "product_id", "product_name")
 
@@ -47,7 +47,7 @@ FROM so o JOIN order_status s ON o.order_id = s.order_id GROUP BY 1, 2
 def refunds_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Orders, refunds and refund rate per order year, dated orders only."""
     m = Model(spark, root)
-    orders = m.with_status(m.dated(), "is_refunded")
+    orders = m.dated(status=("is_refunded",))
     return _with_rate(_refund_counts(orders, "order_year", count_col="order_id")).orderBy(
         "order_year")
 
@@ -63,7 +63,7 @@ FROM so o JOIN order_status s ON o.order_id = s.order_id WHERE o.order_ts IS NOT
 # -- refunds_by_product_year --------------------------------------------------------------
 
 def _product_year_refunds(m: Model) -> DataFrame:
-    orders = m.with_status(m.dated("product_id", "product_name"), "is_refunded")
+    orders = m.dated("product_id", "product_name", status=("is_refunded",))
     return _refund_counts(orders, "order_year", "product_id", "product_name")
 
 
@@ -165,7 +165,7 @@ def high_refund_products(spark: SparkSession, root: str, year: int = 2024,
                          threshold: float = 0.1) -> DataFrame:
     """Products whose refund share in one year reaches ``threshold`` (inclusive, exact)."""
     m = Model(spark, root)
-    orders = m.with_status(m.dated("product_id", "product_name", years=(year,)), "is_refunded")
+    orders = m.dated("product_id", "product_name", years=(year,), status=("is_refunded",))
     counts = _refund_counts(orders, "product_name", "product_id")
     limit = F.lit(Decimal(str(threshold)))
     kept = counts.where((F.col("orders") > 0) & (F.col("refunds") >= limit * F.col("orders")))
@@ -188,8 +188,7 @@ def refund_rate_change(spark: SparkSession, root: str, base: int = 2022, year: i
                        n: int = 10) -> DataFrame:
     """Products ranked by the relative change of their (rounded) refund rate between two years."""
     m = Model(spark, root)
-    orders = m.with_status(m.dated("product_id", "product_name", years=(base, year)),
-                           "is_refunded")
+    orders = m.dated("product_id", "product_name", years=(base, year), status=("is_refunded",))
     rates = (orders.groupBy("product_name", "order_year").agg(
         F.count("product_id").alias("orders"), F.sum("is_refunded").cast("bigint").alias("refunded"))
         .withColumn("rate", M.pct_dec(F.col("refunded"), F.col("orders"))))
@@ -433,10 +432,9 @@ def refund_spike_months(spark: SparkSession, root: str, threshold: float = 0.15,
     ``min_orders`` orders that have a status, where refunds ≥ threshold · orders.
     """
     m = Model(spark, root)
-    dated = m.dated("product_id", "product_name").withColumn(
+    dated = m.dated("product_id", "product_name", status=("is_refunded",)).withColumn(
         "order_month_start", F.trunc("order_ts", "month"))
-    counts = _refund_counts(m.with_status(dated, "is_refunded"),
-                            "order_month_start", "product_id", "product_name")
+    counts = _refund_counts(dated, "order_month_start", "product_id", "product_name")
     limit = F.lit(Decimal(str(threshold)))
     kept = counts.where((F.col("orders") >= min_orders) &
                         (F.col("refunds") >= limit * F.col("orders")))

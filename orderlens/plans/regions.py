@@ -30,16 +30,17 @@ def geo_facts(m: Model, *keys: str, by: tuple[str, ...] = ("region",), dated: bo
     orders without a status row drop out.  ``keys`` may name ``order_year`` (dated orders
     only) and columns of the orders.
     """
-    cols = ["customer_id", "usd_price"] + [k for k in keys if k != "order_year"]
-    orders = m.dated(*cols, years=years) if dated else m.orders(*cols)
+    customer = m.customer_keys()
+    cols = [*customer, "usd_price"] + [k for k in keys if k != "order_year"]
+    values = ("is_refunded", "days_till_delivery") if status else ()
+    orders = m.dated(*cols, years=years, status=values) if dated else m.orders(*cols, status=values)
     aggs = [F.count("order_id").alias("orders"), F.sum("usd_price").alias("revenue"),
             F.count("usd_price").alias("priced")]
     if status:
-        orders = m.with_status(orders, "is_refunded", "days_till_delivery")
         aggs += [F.sum("is_refunded").alias("refunds"),
                  F.sum("days_till_delivery").alias("days"),
                  F.count("days_till_delivery").alias("delivered")]
-    per = orders.groupBy("customer_id", *keys).agg(*aggs)
+    per = orders.groupBy(*customer, *keys).agg(*aggs)
     joined = m.by_customer_geo(per, *by)
     names = [a for a in SUMS if a in per.columns]
     return joined.groupBy(*by, *keys).agg(*[F.sum(a).alias(a) for a in names])
@@ -308,8 +309,9 @@ def _buyers(m: Model) -> DataFrame:
     Only distinct pairs matter, so raw order rows are grouped directly (no order-level
     de-duplication); map-side partial aggregation collapses the guest account per task.
     """
-    pairs = (m.table("shop_orders").where(F.col("order_ts").isNotNull())
-             .select("customer_id", F.year("order_ts").alias("order_year")).distinct())
+    customer = dict.fromkeys(["customer_id", *m.customer_keys()])
+    pairs = (m.order_rows().where(F.col("order_ts").isNotNull())
+             .select(*customer, F.year("order_ts").alias("order_year")).distinct())
     return m.by_customer_geo(pairs, "region", customer_cols=("is_loyalty_member",))
 
 
@@ -512,8 +514,8 @@ def delivery_sla_breaches(spark: SparkSession, root: str, default_target: int =
     are a caller-sized list joined by broadcast.
     """
     m = Model(spark, root)
-    dated = m.dated("customer_id").withColumn("order_month_start", F.trunc("order_ts", "month"))
-    delivered = m.with_status(dated, "days_till_delivery").where(
+    dated = m.dated("customer_id", status=("days_till_delivery",))
+    delivered = dated.withColumn("order_month_start", F.trunc("order_ts", "month")).where(
         F.col("days_till_delivery").isNotNull())
     per = delivered.groupBy("customer_id", "order_month_start", "days_till_delivery").agg(
         F.count(F.lit(1)).alias("n"))

@@ -82,8 +82,9 @@ FROM so WHERE order_ts IS NOT NULL GROUP BY 1, 2
 def sales_by_marketing_channel(spark: SparkSession, root: str) -> DataFrame:
     """Orders and revenue per (year, customer marketing channel), without NULL or '' channels."""
     m = Model(spark, root)
-    per_customer = (m.dated("customer_id", "usd_price")
-                    .groupBy("customer_id", "order_year")
+    customer = m.customer_keys("marketing_channel")
+    per_customer = (m.dated(*customer, "usd_price")
+                    .groupBy(*customer, "order_year")
                     .agg(F.count("order_id").alias("orders"), F.sum("usd_price").alias("revenue")))
     joined = m.by_customer_geo(per_customer, customer_cols=("marketing_channel",))
     return (joined.where(F.col("marketing_channel") != "")
@@ -110,7 +111,7 @@ def monthly_net_revenue(spark: SparkSession, root: str, year: int = 2024) -> Dat
     A refund is the whole price, booked in the month of the order.
     """
     m = Model(spark, root)
-    orders = m.with_status(m.dated("usd_price", years=(year,)), "is_refunded")
+    orders = m.dated("usd_price", years=(year,), status=("is_refunded",))
     refunded = F.when(F.col("is_refunded") == 1, F.col("usd_price")).otherwise(F.lit(0))
     agg = (orders.groupBy(F.month("order_ts").alias("month_num"))
            .agg(F.date_format(F.min("order_ts"), "MMMM").alias("month"),

@@ -53,12 +53,19 @@ SCHEMAS: dict[str, T.StructType] = {
 MODEL_TABLES = ("shop_orders", "shop_customers", "order_status",
                 "geo_lookup", "country_lookup", "product_lookup")
 
+#: What a table of single orders holds of their status and customers. Two of these columns are never
+#: NULL in the stored tables, so they tell whether an order has a status row and a known customer.
+STATUS_COLS = ("is_refunded", "days_till_delivery")
+CUSTOMER_COLS = ("country_code", "is_loyalty_member", "marketing_channel", "account_creation_method")
+HAS_STATUS, KNOWN_CUSTOMER = "is_refunded IS NOT NULL", "is_loyalty_member IS NOT NULL"
+
 
 class ModelFolder(str):
-    """A model folder whose orders are also stored once each, by order month.
+    """A model folder whose orders are also stored once each, with their status and customer values.
 
     ``orders`` names that table. The analyses take a ``ModelFolder`` in place of a folder name and
-    then neither shuffle orders to remove repeats nor read the months that they don't ask for.
+    then neither shuffle orders to remove repeats nor join them to their status and customers. If the
+    table is stored by order month, they read only the months that they ask for.
     """
 
     orders: str
@@ -140,33 +147,42 @@ class Model:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
-    def orders(self, *cols: str, where: Column | None = None) -> DataFrame:
+    def orders(self, *cols: str, where: Column | None = None, status: tuple[str, ...] = ()) -> DataFrame:
         """Orders with exact repeats counted once, pruned to ``cols``.
 
         Rows with the same order_id are copies that agree on every column, so a distinct
         over the pruned columns leaves one row per order.  The filter is applied first and
         reaches the scan.  The rows are hash-partitioned on order_id before the distinct:
         that one shuffle serves the (hash-based) distinct and every later join on order_id.
+        With ``status`` the orders get these columns of their status row, and orders without
+        one drop out.
         """
         wanted = ["order_id"] + [c for c in cols if c != "order_id"]
         once = isinstance(self.root, ModelFolder)
-        df = self._orders_by_month() if once else self.table("shop_orders")
+        df = self.order_rows()
         if where is not None:
             df = df.where(where)
-        df = df.select(*wanted)
-        return df if once else df.repartition("order_id").distinct()
-
-    def _orders_by_month(self) -> DataFrame:
-        schema = T.StructType([*SCHEMAS["shop_orders"].fields, T.StructField("order_month_start", D)])
+        if once:
+            return (df.where(HAS_STATUS) if status else df).select(*wanted, *status)
+        df = df.select(*wanted).repartition("order_id").distinct()
+        return df.join(self.status(*status), "order_id") if status else df
+
+    def order_rows(self) -> DataFrame:
+        """The stored order rows, in which an order may be repeated."""
+        if not isinstance(self.root, ModelFolder):
+            return self.table("shop_orders")
+        kinds = {f.name: f for name in ("order_status", "shop_customers", "shop_orders") for f in SCHEMAS[name]}
+        names = [*SCHEMAS["shop_orders"].names, *STATUS_COLS, *CUSTOMER_COLS]
+        schema = T.StructType([*[kinds[n] for n in names], T.StructField("order_month_start", D)])
         return self.spark.read.schema(schema).parquet(self.root.orders)
 
-    def dated(self, *cols: str, years: tuple[int, ...] = ()) -> DataFrame:
+    def dated(self, *cols: str, years: tuple[int, ...] = (), status: tuple[str, ...] = ()) -> DataFrame:
         """Orders with an order day (optionally only in ``years``) and their order_year."""
         cond = year_range(*years) if years else F.col("order_ts").isNotNull()
         if years and isinstance(self.root, ModelFolder):  # leaves out the other months' folders
             cond &= year_range(*years, day="order_month_start")
         needed = set(cols) | {"order_ts"}
-        df = self.orders(*sorted(needed), where=cond)
+        df = self.orders(*sorted(needed), where=cond, status=status)
         return df.withColumn("order_year", F.year("order_ts"))
 
     def customers(self, *cols: str) -> DataFrame:
@@ -181,20 +197,29 @@ class Model:
             "country_code", *[c for c in cols if c != "region"],
             *([region_key(F.col("region")).alias("region")] if "region" in cols else []))
 
-    def with_status(self, orders: DataFrame, *cols: str) -> DataFrame:
-        """Inner join of orders to their status row; orders without one drop out."""
-        return orders.join(self.status(*cols), "order_id")
+    def customer_keys(self, *cols: str) -> list[str]:
+        """What orders are grouped by before :meth:`by_customer_geo` attaches customer values.
+
+        That is the customer, or the values themselves if they are stored with the orders. ``cols``
+        are the values needed besides the country and the membership.
+        """
+        if not isinstance(self.root, ModelFolder):
+            return ["customer_id"]
+        return list(dict.fromkeys(["country_code", "is_loyalty_member", *cols]))
 
     def by_customer_geo(self, per_customer: DataFrame, *geo_cols: str,
                         customer_cols: tuple[str, ...] = ()) -> DataFrame:
-        """Attach customer attributes and geography to rows keyed by ``customer_id``.
+        """Attach customer attributes and geography to rows keyed by :meth:`customer_keys`.
 
         Callers pre-aggregate orders per customer first, so the shared guest account (a large
         share of all orders) is a single row here and the customer join cannot skew.
         """
-        cust = self.customers("country_code", *customer_cols)
-        joined = per_customer.join(cust, per_customer["customer_id"] == cust["user_id"])
-        joined = joined.drop("user_id")
+        if "country_code" in per_customer.columns:
+            joined = per_customer.where(KNOWN_CUSTOMER)
+        else:
+            cust = self.customers("country_code", *customer_cols)
+            joined = per_customer.join(cust, per_customer["customer_id"] == cust["user_id"])
+            joined = joined.drop("user_id")
         if geo_cols:
             joined = joined.join(self.geo(*geo_cols), "country_code")
         return joined

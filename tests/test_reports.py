@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from orderlens.plans import reports
+import pytest
+
+from orderlens.plans import mart, products, regions, reports, sales
+from orderlens.sources.model import ModelFolder
 
 
 def test_adhoc_report_writes_each_analysis(spark, data_root, tmp_path):
@@ -19,3 +22,20 @@ def test_registered_report_writes_its_tables(spark, data_root):
     root = str(data_root / "sf0.001")
     index = {r.analysis: r.rows for r in reports.eda_report(spark, root).collect()}
     assert set(index) == set(reports.EDA) and index["sales_by_year"] == 5
+
+
+def test_analyses_read_status_and_customers_with_the_orders(spark, sf, tmp_path):
+    once = str(tmp_path / "once")
+    mart.write_orders_once(spark, sf, once)
+    folder = ModelFolder(sf, once)
+    for name, analysis in (reports.EDA | reports.ADHOC).items():
+        assert sorted(map(str, analysis(spark, folder).collect())) == sorted(map(str, analysis(spark, sf).collect())), name
+
+
+@pytest.mark.parametrize("analysis", [products.refunds_by_product, regions.product_by_region,
+                                      sales.sales_by_marketing_channel, regions.loyalty_adoption])
+def test_report_analyses_join_no_large_table(spark, sf, tmp_path, analysis):
+    once = str(tmp_path / "once")
+    mart.write_orders_once(spark, sf, once)
+    files = [f.rsplit("/", 2)[-1] for f in analysis(spark, ModelFolder(sf, once)).inputFiles()]
+    assert not {"order_status.parquet", "shop_customers.parquet", "shop_orders.parquet"} & set(files)
