@@ -478,11 +478,11 @@ def run_daily_refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
     kpis = os.path.join(out, "monthly_kpis")
     write_month_kpis(month_kpis(stored_orders), kpis)
     refresh_month_kpis(kpis, stored_orders, orders_in, orders)
-    quality.write_date_dim(spark, model, os.path.join(out, "date_dim"))
     report_tables = reports.EDA | reports.ADHOC
     order_mart = os.path.join(out, "order_mart")
     mart.write_order_mart(spark, model, order_mart)
     with_mart = ModelFolder(model, order_mart)
+    quality.write_date_dim(spark, with_mart, os.path.join(out, "date_dim"))
     reports.write_report(spark, with_mart, os.path.join(out, "reports"), report_tables)
 
     written = {f"model/{t}": path(t) for t in MODEL_TABLES}

@@ -302,11 +302,8 @@ def model_integrity_checks(spark: SparkSession, root: str) -> DataFrame:
     """Violations of the model's keys and references, one row per check, zeros included."""
     m = Model(spark, root)
     stored = m.table("shop_orders")
-    copies = stored.groupBy(*stored.columns).agg(F.count(F.lit(1)).alias("n"))
-    repeated = _check_rows(copies, {
-        "repeated_order_rows": (F.sum("n"), F.sum("n") - F.count(F.lit(1)))})
-
-    orders = m.orders("customer_id", "order_ts", "product_id", "product_name", "usd_price")
+    # One shuffle by order_id serves the count of copies, the removal of repeats and the status join.
+    orders = stored.repartition("order_id").groupBy(*stored.columns).agg(F.count(F.lit(1)).alias("_n"))
     ids = C.product_ids(m.table("product_lookup"))
     orders = orders.join(ids, orders["product_name"] == ids["key"], "left").withColumn(
         "_known", F.col("key").isNotNull()).withColumn("_o", F.lit(True))
@@ -314,7 +311,9 @@ def model_integrity_checks(spark: SparkSession, root: str) -> DataFrame:
     both = orders.join(status, "order_id", "full")
     has_order = F.col("_o").isNotNull()
     order_rows = F.count_if(has_order)
+    stored_rows = F.coalesce(F.sum("_n"), F.lit(0))
     in_orders = {
+        "repeated_order_rows": (stored_rows, stored_rows - order_rows),
         "orders_without_status": (order_rows, F.count_if(has_order & F.col("_s").isNull())),
         "status_without_order": (F.coalesce(F.sum("_s"), F.lit(0)),
                                  F.coalesce(F.sum(F.when(~has_order, F.col("_s"))), F.lit(0))),
@@ -343,8 +342,7 @@ def model_integrity_checks(spark: SparkSession, root: str) -> DataFrame:
     geo_check = _check_rows(located, {
         "customers_without_geography": (F.count(F.lit(1)),
                                         F.count_if(F.col("geo_code").isNull()))})
-    return (repeated.unionByName(customer_check).unionByName(order_checks)
-            .unionByName(geo_check))
+    return order_checks.unionByName(customer_check).unionByName(geo_check)
 
 
 MODEL_INTEGRITY_CHECKS_SQL = """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from orderlens.plans import quality
 from orderlens.sources.model import SchemaMismatch, read_table
 
 
@@ -36,3 +37,9 @@ def test_a_rewritten_table_is_checked_again(spark, tmp_path):
         "overwrite").parquet(path)
     with pytest.raises(SchemaMismatch):
         read_table(spark, str(root), "country_lookup")
+
+
+def test_integrity_checks_shuffle_whole_orders_once(spark, sf):
+    plan = quality.model_integrity_checks(spark, sf)._jdf.queryExecution().optimizedPlan().toString()
+    # One scan of the orders for the checks of each order, and one for those of their customers.
+    assert len([line for line in plan.splitlines() if "Relation [order_id" in line and "usd_price" in line]) == 2
