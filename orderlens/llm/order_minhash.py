@@ -26,6 +26,7 @@ from orderlens.llm.columns import table
 from orderlens.llm.copies import distinct_texts
 from orderlens.llm.graph import connected_components, cut_lineage
 from orderlens.llm.shingles import labelled, mix, shingles, word_hashes
+from orderlens.llm.stored import discard, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -175,13 +176,15 @@ def _unsettled_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
 
     kind = texts.schema["id"].dataType.simpleString()
     found = texts.join(open_texts, "id").select("id", "part", "text")
-    found = cut_lineage(found.mapInArrow(run, f"id {kind}, part {kind}, size int, shingle long"))
+    # A row for each shingle is much more than the texts, and small only in a compressed table.
+    found = stored(found.mapInArrow(run, f"id {kind}, part {kind}, size int, shingle long"))
     common = found.groupBy("shingle").agg(F.count("*").alias("n"))
     order = Window.partitionBy("id").orderBy("n", "shingle")
     ranked = found.join(common, "shingle").withColumn("place", F.row_number().over(order))
     # The 1e-9 keeps rounding from cutting a place off.
     reach = F.col("size") * (1 - SIMILARITY) + 1e-9
-    ranked = cut_lineage(ranked.where((F.col("n") > 1) & (F.col("place") <= F.floor(reach) + 1)).drop("n"))
+    ranked = stored(ranked.where((F.col("n") > 1) & (F.col("place") <= F.floor(reach) + 1)).drop("n"))
+    discard(found)
     # The smaller text of a pair needs fewer places.
     short = ranked.where(F.col("place") <= F.floor(reach / (1 + SIMILARITY) + 1e-9) + 1)
     short = short.select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("id", "part", "size", "place")))
@@ -192,7 +195,9 @@ def _unsettled_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
     )
     still = 1 + F.least(F.col("size_a") - F.col("place_a"), F.col("size") - F.col("place"))
     pairs = pairs.where(still >= (F.col("size_a") + F.col("size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
-    return pairs.select(F.least("id_a", "id").alias("a"), F.greatest("id_a", "id").alias("b")).distinct()
+    pairs = cut_lineage(pairs.select(F.least("id_a", "id").alias("a"), F.greatest("id_a", "id").alias("b")).distinct())
+    discard(ranked)
+    return pairs
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -205,16 +210,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     empty table gives an empty result.
     """
     rows, first, texts = distinct_texts(docs, id_col, text_col)
-    sketched = cut_lineage(_sketch(texts))
+    sketched = stored(_sketch(texts))
     several = sketched.groupBy("key").agg(F.min("id").alias("x"), F.max("id").alias("y")).where("x != y").select("key")
     shared = cut_lineage(sketched.join(several, "key"))
+    discard(sketched)
     # Only texts that share a sketch are read again, so no turn moves the others.
     texts = cut_lineage(texts.join(shared.select("id").distinct(), "id", "left_semi"))
     links = cut_lineage(_verified(cut_lineage(_candidates(shared.withColumn("part", F.col("id")), 0)), texts))
     for turn in (1, 2):
         named = connected_components(links).withColumnRenamed("node", "id")
         parts = shared.join(named, "id", "left").withColumn("part", F.coalesce("component", "id"))
-        pairs = cut_lineage(_candidates(parts, turn) if turn == 1 else _unsettled_pairs(parts, texts))
+        pairs = cut_lineage(_candidates(parts, turn)) if turn == 1 else _unsettled_pairs(parts, texts)
         links = links.unionAll(cut_lineage(_verified(pairs, texts)))
     components = connected_components(links)
 
